@@ -11,11 +11,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voltaic.functions.columns import utc_date
 from voltaic.schemas import TELEMETRY_COLUMNS, schema_of
-from voltaic.sources.tables import read_table
 
 DATE_COLUMN = "recorded_date"
 POINTER_FILE = "_CURRENT"
@@ -36,8 +34,10 @@ def append_telemetry(rows: DataFrame, table_path: str) -> None:
 
 
 def read_telemetry_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Read a date-partitioned telemetry folder back with the declared schema."""
-    return read_table(spark, table_path, "telemetry")
+    """Read a date-partitioned telemetry folder this library wrote, with the declared schema."""
+    declared = schema_of("telemetry")
+    with_date = declared.add(DATE_COLUMN, "date")
+    return spark.read.schema(with_date).parquet(table_path).select(*declared.fieldNames())
 
 
 def copy_table(df: DataFrame, path: str, partition_by_date: bool = False) -> str:
@@ -121,10 +121,3 @@ def compact_telemetry(telemetry: DataFrame, table_root: str, target_file_rows: i
     publish_version(telemetry.sparkSession, table_root, name)
     return path
 
-
-def telemetry_schema():
-    return schema_of("telemetry")
-
-
-def event_dates(df: DataFrame) -> DataFrame:
-    return df.select(utc_date(F.col("recorded_at")).alias(DATE_COLUMN)).distinct()
