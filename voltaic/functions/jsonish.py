@@ -87,7 +87,7 @@ def variant_of(text: Column) -> Column:
 def json_kind(variant: Column, key: str) -> Column:
     """JSON type of a top-level key: 'string', 'number', 'boolean', 'null', 'object',
     'array' or null when absent (or when the body is not strict JSON)."""
-    schema = F.schema_of_variant(F.try_variant_get(variant, f"$.{key}"))
+    schema = F.schema_of_variant(F.try_variant_get(variant, f"$.{key}", "variant"))
     upper = F.upper(schema)
     return (F.when(schema.isNull(), F.lit(None).cast("string"))
             .when(upper == "STRING", "string")
