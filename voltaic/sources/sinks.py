@@ -35,9 +35,9 @@ def append_telemetry(rows: DataFrame, table_path: str) -> None:
 
 def read_telemetry_table(spark: SparkSession, table_path: str) -> DataFrame:
     """Read a date-partitioned telemetry folder this library wrote, with the declared schema."""
-    declared = schema_of("telemetry")
-    with_date = declared.add(DATE_COLUMN, "date")
-    return spark.read.schema(with_date).parquet(table_path).select(*declared.fieldNames())
+    names = schema_of("telemetry").fieldNames()
+    with_date = schema_of("telemetry").add(DATE_COLUMN, "date")
+    return spark.read.schema(with_date).parquet(table_path).select(*names)
 
 
 def copy_table(df: DataFrame, path: str, partition_by_date: bool = False) -> str:
