@@ -134,3 +134,68 @@ def telemetry_read_status(reads: DataFrame, users: DataFrame, vehicles: DataFram
     return checked.select("request_id", "seq", status.alias("status"),
                           F.when(status == "ok", limit).cast("int").alias("effective_limit"),
                           "received_at", "user_id", "vehicle_id")
+
+
+# Reads that must only see readings stored before they arrived ("as of" reads).
+# Ingest times are microseconds shifted by 2**62 so they are positive. The
+# readings visible to a call arriving at time X are those with ingest time in
+# [0, X + 1), which splits into at most one aligned block of 2**l microseconds
+# per set bit l of X + 1. A block's 500 newest readings contain every reading of
+# that block that any call could need, so each call draws at most 500 rows per
+# level from shared per-block top-500 lists instead of pairing with every row of
+# its vehicle. Levels below 2**26 us (about a minute) are not split: the call's
+# own last minute is joined row by row.
+_TIME_SHIFT = 1 << 62
+_BASE_LEVEL = 26
+_LEVELS = tuple(range(_BASE_LEVEL, 63))
+
+
+def _block_keys(x: str) -> "F.Column":
+    """(level, block) pairs of the decomposition of [0, x) at levels >= the base level."""
+    return F.filter(
+        F.array(*[F.struct(F.lit(lv).alias("level"),
+                           (F.shiftright(F.col(x), lv) - F.lit(1)).alias("block"),
+                           F.shiftright(F.col(x), lv).bitwiseAND(F.lit(1)).alias("bit"))
+                  for lv in _LEVELS]),
+        lambda s: s["bit"] == 1)
+
+
+def telemetry_read_rows(decided_reads: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Answer every 'ok' read call with the readings it would have seen on arrival.
+
+    For each call: the newest ``effective_limit`` readings with its vehicle and
+    caller whose ingested_at is at or before its received_at, ranked by
+    recorded_at, ingested_at, id (descending).
+    """
+    calls = (decided_reads.where(F.col("status") == "ok")
+             .select("request_id", "vehicle_id", "user_id", F.col("effective_limit").alias("__limit"),
+                     (F.unix_micros("received_at") + F.lit(_TIME_SHIFT + 1)).alias("__x")))
+    rows = telemetry.select(*TELEMETRY_COLUMNS,
+                            (F.unix_micros("ingested_at") + F.lit(_TIME_SHIFT)).alias("__u"))
+    call_blocks = calls.select("request_id", "vehicle_id", "user_id",
+                               F.explode(_block_keys("__x")).alias("__b")).select(
+        "request_id", "vehicle_id", "user_id", F.col("__b.level").alias("__level"),
+        F.col("__b.block").alias("__block"))
+    needed = call_blocks.select("vehicle_id", "user_id", "__level", "__block").distinct()
+    row_blocks = rows.select("*", F.explode(F.array(*[
+        F.struct(F.lit(lv).alias("level"), F.shiftright(F.col("__u"), lv).alias("block"))
+        for lv in _LEVELS])).alias("__b")).select(
+        *TELEMETRY_COLUMNS, F.col("__b.level").alias("__level"), F.col("__b.block").alias("__block"))
+    row_blocks = row_blocks.join(needed, ["vehicle_id", "user_id", "__level", "__block"], "left_semi")
+    per_block = Window.partitionBy("vehicle_id", "user_id", "__level", "__block").orderBy(*newest_first())
+    block_top = row_blocks.withColumn("__r", F.row_number().over(per_block)).where(
+        F.col("__r") <= MAX_LIMIT).drop("__r")
+    from_blocks = call_blocks.join(block_top, ["vehicle_id", "user_id", "__level", "__block"]).select(
+        "request_id", *TELEMETRY_COLUMNS)
+    recent = (calls.withColumn("__minute", F.shiftright("__x", _BASE_LEVEL))
+              .join(rows.withColumn("__minute", F.shiftright("__u", _BASE_LEVEL)),
+                    ["vehicle_id", "user_id", "__minute"])
+              .where(F.col("__u") < F.col("__x"))
+              .select("request_id", *TELEMETRY_COLUMNS))
+    limits = calls.select("request_id", "__limit")
+    candidates = from_blocks.unionByName(recent).join(limits, "request_id")
+    ranked = candidates.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*newest_first())))
+    return ranked.where(F.col("rank") <= F.col("__limit")).select(
+        "request_id", F.col("rank").cast("int"), "id", "vehicle_id", *readings_as_double(READINGS),
+        "recorded_at", "ingested_at")

@@ -154,3 +154,40 @@ def telemetry_read_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = FleetTables(spark, base_dir)
     return reads.telemetry_read_status(t.telemetry_reads, t.users, t.vehicles).select(
         "request_id", "seq", "status", "effective_limit")
+
+
+TELEMETRY_READ_ROWS_SQL = """
+WITH checked AS (
+  SELECT r.request_id, r.user_id, r.vehicle_id, r.received_at,
+         EXISTS (SELECT 1 FROM users u WHERE u.id = r.user_id AND u.is_active) AS caller_ok,
+         EXISTS (SELECT 1 FROM vehicles v WHERE v.id = r.vehicle_id AND v.user_id = r.user_id
+                 AND v.is_active) AS vehicle_ok,
+         CASE WHEN r.limit_param IS NULL THEN 50
+              WHEN regexp_full_match(trim(r.limit_param), '[+-]?[0-9]{1,9}')
+                   AND CAST(trim(r.limit_param) AS INTEGER) BETWEEN 1 AND 500
+              THEN CAST(trim(r.limit_param) AS INTEGER) END AS lim
+  FROM telemetry_reads r
+), ok AS (
+  SELECT * FROM checked WHERE caller_ok AND vehicle_ok AND lim IS NOT NULL
+), ranked AS (
+  SELECT ok.request_id, ok.lim, t.*,
+         row_number() OVER (PARTITION BY ok.request_id
+                            ORDER BY t.recorded_at DESC, t.ingested_at DESC, t.id DESC) AS rank
+  FROM ok JOIN telemetry t
+    ON t.vehicle_id = ok.vehicle_id AND t.user_id = ok.user_id AND t.ingested_at <= ok.received_at
+)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, id, vehicle_id,
+       CAST(battery_percentage AS DOUBLE) AS battery_percentage, CAST(voltage_v AS DOUBLE) AS voltage_v,
+       CAST(current_a AS DOUBLE) AS current_a, CAST(speed_kph AS DOUBLE) AS speed_kph,
+       CAST(motor_temperature_c AS DOUBLE) AS motor_temperature_c,
+       CAST(ambient_temperature_c AS DOUBLE) AS ambient_temperature_c,
+       CAST(distance_km AS DOUBLE) AS distance_km, recorded_at, ingested_at
+FROM ranked WHERE rank <= lim
+"""
+
+
+def telemetry_read_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings each accepted read call saw when it arrived."""
+    t = FleetTables(spark, base_dir)
+    decided = reads.telemetry_read_status(t.telemetry_reads, t.users, t.vehicles)
+    return reads.telemetry_read_rows(decided, t.telemetry)
