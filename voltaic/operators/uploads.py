@@ -28,7 +28,11 @@ STATUS_ORDER = ("unauthorized", "invalid", "not_found", "unstorable", "ok")
 
 def parse_record(text: Column) -> Column:
     """One record's JSON text as a struct of seven doubles, its time and time state."""
-    obj = F.from_json(text, "map<string,string>")
+    return record_from_object(F.from_json(text, "map<string,string>"))
+
+
+def record_from_object(obj: Column) -> Column:
+    """A parsed record object (map of leaf texts) as the typed record struct."""
     time_text = field(obj, "recorded_at")
     parsed_time = event_time(time_text)
     state = (F.when(~has_key(obj, "recorded_at"), F.lit("absent"))
@@ -72,7 +76,8 @@ def with_batches(requests: DataFrame) -> DataFrame:
             .withColumn("__arr", arr)
             .withColumn("record_count", F.size("__arr").cast("int"))
             .withColumn("batch_shape_ok", F.coalesce(F.col("__arr").isNotNull() & all_objects, F.lit(False)))
-            .withColumn("records", F.when(F.col("batch_shape_ok"), F.transform("__arr", parse_record)))
+            .withColumn("records", F.when(F.col("batch_shape_ok"), F.transform(
+                F.transform("__arr", lambda x: F.from_json(x, "map<string,string>")), record_from_object)))
             .drop("__arr"))
 
 
