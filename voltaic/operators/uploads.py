@@ -182,3 +182,17 @@ def accepted_rows(judged: DataFrame) -> DataFrame:
 def ingest_telemetry(requests: DataFrame, users: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Rows to store for the accepted uploads, with their request id and position."""
     return accepted_rows(judge_uploads(requests, users, vehicles))
+
+
+def ingest_receipts(stored: DataFrame) -> DataFrame:
+    """One receipt per accepted upload: vehicle, record count and stored records in input order.
+
+    Groups hold at most 500 records (the batch limit), so collecting a batch's
+    records into one row is bounded; partial aggregation combines map-side.
+    """
+    record = F.struct("position", "id", "user_id", "vehicle_id",
+                      *[F.col(k).cast("double").alias(k) for k in READINGS], "recorded_at", "ingested_at")
+    grouped = stored.groupBy("request_id", "vehicle_id").agg(
+        F.count(F.lit(1)).alias("ingested_count"), F.sort_array(F.collect_list(record)).alias("__records"))
+    return grouped.select("request_id", "vehicle_id", "ingested_count",
+                          F.transform("__records", lambda r: r.dropFields("position")).alias("records"))
