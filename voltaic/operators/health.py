@@ -25,6 +25,9 @@ SEED = 42
 TEST_FRACTION = 0.25
 NUM_TREES = 200
 MAX_DEPTH = 8
+# Statistics budget per training pass: more tree nodes are grown per pass over
+# the data (fewer passes), while each task's histogram buffer stays bounded.
+FOREST_MEMORY_MB = 512
 # Hash buckets for the exact split: per-bucket counts are at most this many rows,
 # so the offset table is small enough to broadcast at any input size.
 SPLIT_BUCKET_BITS = 16
@@ -152,7 +155,8 @@ def health_pipeline(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed
     scaler = StandardScaler(inputCol="__features", outputCol="__scaled", withMean=True, withStd=True)
     forest = RandomForestRegressor(featuresCol="__scaled", labelCol=TARGET, predictionCol="__prediction",
                                    numTrees=num_trees, maxDepth=max_depth, seed=seed,
-                                   featureSubsetStrategy="all")
+                                   featureSubsetStrategy="all", maxMemoryInMB=FOREST_MEMORY_MB,
+                                   cacheNodeIds=True, checkpointInterval=10)
     return Pipeline(stages=[assembler, scaler, forest])
 
 
