@@ -170,8 +170,9 @@ def telemetry_read_rows(decided_reads: DataFrame, telemetry: DataFrame) -> DataF
     calls = (decided_reads.where(F.col("status") == "ok")
              .select("request_id", "vehicle_id", "user_id", F.col("effective_limit").alias("__limit"),
                      (F.unix_micros("received_at") + F.lit(_TIME_SHIFT + 1)).alias("__x")))
-    rows = telemetry.select(*TELEMETRY_COLUMNS,
-                            (F.unix_micros("ingested_at") + F.lit(_TIME_SHIFT)).alias("__u"))
+    called = calls.select("vehicle_id", "user_id").distinct()
+    rows = (telemetry.join(called, ["vehicle_id", "user_id"], "left_semi")
+            .select(*TELEMETRY_COLUMNS, (F.unix_micros("ingested_at") + F.lit(_TIME_SHIFT)).alias("__u")))
     call_blocks = calls.select("request_id", "vehicle_id", "user_id",
                                F.explode(_block_keys("__x")).alias("__b")).select(
         "request_id", "vehicle_id", "user_id", F.col("__b.level").alias("__level"),

@@ -24,12 +24,22 @@ def with_event_date(df: DataFrame) -> DataFrame:
     return df.withColumn(DATE_COLUMN, utc_date("recorded_at"))
 
 
+def by_event_date(df: DataFrame) -> DataFrame:
+    """Add the event date and group rows by it before a partitioned write.
+
+    The REBALANCE hint lets adaptive execution merge small date groups and split
+    a heavy date into several tasks, so each date folder gets few, reasonably
+    sized files instead of one small file per writing task.
+    """
+    return with_event_date(df).hint("rebalance", DATE_COLUMN)
+
+
 def append_telemetry(rows: DataFrame, table_path: str) -> None:
     """Append readings to a telemetry table folder partitioned by UTC event date.
 
     One write job, so the new files become visible together when it commits.
     """
-    (with_event_date(rows.select(*TELEMETRY_COLUMNS))
+    (by_event_date(rows.select(*TELEMETRY_COLUMNS))
      .write.mode("append").partitionBy(DATE_COLUMN).parquet(table_path))
 
 
@@ -42,7 +52,7 @@ def read_telemetry_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def copy_table(df: DataFrame, path: str, partition_by_date: bool = False) -> str:
     """Write ``df`` as a new Parquet folder (never into an existing one)."""
-    writer = (with_event_date(df) if partition_by_date else df).write.mode("errorifexists")
+    writer = (by_event_date(df) if partition_by_date else df).write.mode("errorifexists")
     if partition_by_date:
         writer = writer.partitionBy(DATE_COLUMN)
     writer.parquet(path)
