@@ -11,7 +11,7 @@ import json
 import math
 import re
 from datetime import datetime, timedelta, timezone
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from decimal import ROUND_HALF_UP, Decimal
 
 READINGS = ("battery_percentage", "voltage_v", "current_a", "speed_kph", "motor_temperature_c",
             "ambient_temperature_c", "distance_km")

@@ -23,9 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.functions.columns import is_finite, rule_errors, stored_decimal, uuid_from
-from voltaic.functions.jsonish import (INTEGER_TEXT, field, has_key, json_object, kind_of,
-                                       lenient_number, variant_of)
-from voltaic.operators.access import with_caller_check, with_vehicle_check
+from voltaic.functions.jsonish import INTEGER_TEXT, field, json_object, kind_of, lenient_number, variant_of
+from voltaic.operators.access import lookup_users, with_caller_check, with_vehicle_check
 
 # Email shape: one '@', a non-empty local part, two or more non-empty
 # dot-separated domain labels, no white space.
@@ -133,7 +132,6 @@ def users_snapshot(users: DataFrame, decided_signups: DataFrame) -> DataFrame:
 
 def signup_lookup(signups: DataFrame, users: DataFrame) -> DataFrame:
     """Stored user for each sign-up carrying a string email, found as login finds it."""
-    from voltaic.operators.access import lookup_users
     b = with_body_fields(signups, ("email",)).where(_kind("email") == "string")
     keys = b.select("request_id", _text("email").alias("email"))
     return lookup_users(keys, users).select("request_id", "user_id", "is_active")
