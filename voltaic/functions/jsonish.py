@@ -42,6 +42,7 @@ def field(obj: Column, key: str) -> Column:
 
 
 def has_key(obj: Column, key: str) -> Column:
+    """Key present in a parsed object, with any value including null."""
     return F.coalesce(F.map_contains_key(obj, F.lit(key)), F.lit(False))
 
 
@@ -51,6 +52,7 @@ def is_json_null(obj: Column, key: str) -> Column:
 
 
 def is_object_text(text: Column) -> Column:
+    """The JSON text is an object."""
     return F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
 
 

@@ -44,6 +44,7 @@ def feature_record(values: Column, names=FEATURES) -> list[Column]:
 
 
 def complete(df: DataFrame, columns=(*FEATURES, TARGET)) -> Column:
+    """True where none of ``columns`` is null."""
     cond = F.lit(True)
     for c in columns:
         cond = cond & F.col(c).isNotNull()

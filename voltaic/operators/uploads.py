@@ -125,6 +125,7 @@ def _valid_records(requests: DataFrame, *keep: str) -> DataFrame:
 
 
 def conform_columns(rec: Column) -> list[Column]:
+    """The seven readings of a parsed record in their stored decimal types."""
     return [reading_decimal(k, rec[k]).alias(k) for k in READINGS]
 
 
@@ -168,6 +169,7 @@ def judge_uploads(requests: DataFrame, users: DataFrame, vehicles: DataFrame) ->
 
 
 def ingest_status(requests: DataFrame, users: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """One status and record count per upload call."""
     return judge_uploads(requests, users, vehicles).select("request_id", "seq", "status", "record_count")
 
 

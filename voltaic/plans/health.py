@@ -64,15 +64,18 @@ def saved_bundle(spark: SparkSession, base_dir: str) -> health.HealthBundle:
 
 
 def select_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The model's seven features of every stored reading, as doubles in fixed order."""
     return health.select_features(FleetTables(spark, base_dir).telemetry)
 
 
 def split_train_test_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete health samples with their seeded, exactly sized train/test label."""
     samples = FleetTables(spark, base_dir).health_samples
     return health.split_train_test(samples).select("id", *FEATURES, TARGET, "split")
 
 
 def standardize_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Features scaled with training-side mean and population deviation."""
     samples = FleetTables(spark, base_dir).health_samples
     return health.standardize_features(health.split_train_test(samples))
 

@@ -114,23 +114,28 @@ def recent_telemetry_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def public_telemetry_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored readings in outward form: decimals returned as doubles."""
     return reads.public_telemetry(FleetTables(spark, base_dir).telemetry)
 
 
 def scan_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored telemetry table with its declared types, refusing mismatched files."""
     return scan_table(spark, FleetTables(spark, base_dir).path("telemetry"))
 
 
 def me_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Public profile of every active user, without the password hash."""
     return reads.me_profiles(FleetTables(spark, base_dir).users)
 
 
 def list_vehicles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every active user's active vehicles, newest registration first."""
     t = FleetTables(spark, base_dir)
     return reads.list_vehicles(t.users, t.vehicles)
 
 
 def vehicle_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each active user's number of active vehicles and their ids in list order."""
     t = FleetTables(spark, base_dir)
     return reads.vehicle_totals(t.users, t.vehicles)
 
@@ -141,16 +146,19 @@ def _caller_logs(t: FleetTables) -> dict[str, DataFrame]:
 
 
 def active_user_gate_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each caller-carrying call passes the active-caller check."""
     t = FleetTables(spark, base_dir)
     return access.active_user_gate(_caller_logs(t), t.users)
 
 
 def owned_vehicle_gate_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each vehicle-scoped call of an admitted caller reaches its own active vehicle."""
     t = FleetTables(spark, base_dir)
     return access.owned_vehicle_gate(_caller_logs(t), t.users, t.vehicles)
 
 
 def telemetry_read_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status and applied limit of every logged read call."""
     t = FleetTables(spark, base_dir)
     return reads.telemetry_read_status(t.telemetry_reads, t.users, t.vehicles).select(
         "request_id", "seq", "status", "effective_limit")

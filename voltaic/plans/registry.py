@@ -50,6 +50,7 @@ def apply_vehicle_requests(spark: SparkSession, requests: DataFrame, users: Data
 
 
 def validate_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sign-up bodies with the sorted names of broken fields."""
     return registry.validate_users(FleetTables(spark, base_dir).signup_requests)
 
 
@@ -61,21 +62,25 @@ def register_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def users_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The users registry after all accepted sign-ups, published as a new version."""
     t = FleetTables(spark, base_dir)
     run = apply_signups(spark, t.signup_requests, t.users, new_run_dir(spark, "signups"))
     return spark.read.parquet(current_version(spark, run.snapshot_root))
 
 
 def lookup_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored user for each sign-up email, found the way login finds it."""
     t = FleetTables(spark, base_dir)
     return registry.signup_lookup(t.signup_requests, t.users)
 
 
 def validate_vehicles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registration bodies with the sorted names of broken fields."""
     return registry.validate_vehicles(FleetTables(spark, base_dir).vehicle_requests)
 
 
 def validate_vehicle_patches_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Update bodies: fields sent and fields breaking a rule."""
     return registry.validate_vehicle_patches(FleetTables(spark, base_dir).vehicle_requests)
 
 
@@ -93,12 +98,14 @@ def register_vehicles_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def patch_vehicles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status of every vehicle update, judged in arrival order together with deletes."""
     t = FleetTables(spark, base_dir)
     return (registry.decide_vehicle_changes(t.vehicle_requests, t.users, t.vehicles)
             .where(F.col("method") == "PUT").select("request_id", "seq", "vehicle_id", "status"))
 
 
 def soft_delete_vehicles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status of every vehicle delete, judged in arrival order together with updates."""
     t = FleetTables(spark, base_dir)
     return (registry.decide_vehicle_changes(t.vehicle_requests, t.users, t.vehicles)
             .where(F.col("method") == "DELETE").select("request_id", "seq", "vehicle_id", "status"))
