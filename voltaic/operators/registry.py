@@ -289,58 +289,61 @@ def decide_vehicle_changes(vehicle_requests: DataFrame, users: DataFrame, vehicl
                     status.alias("status"), *sent, *[f"v_{f}" for f in PATCH_FIELDS])
 
 
-def _canonical(f: str) -> Column:
-    return F.col(f"v_{f}").cast("string")
-
-
 def apply_vehicle_changes(vehicles: DataFrame, decided_changes: DataFrame) -> DataFrame:
     """Stored vehicles after the 'ok' updates and deletes.
 
     Each sent field takes the value of the last 'ok' PUT that sent it (an explicit
     null clears the nickname); a deactivation sets is_active false; updated_at
     moves to the arrival time of the last 'ok' request that changed a stored value.
+
+    Updates are turned into one long row per (vehicle, field, request). A field's
+    last change is the first request of the final run of equal values, found
+    with aggregates (final value, then the last request sending a different one)
+    instead of an ordered scan per vehicle.
     """
-    ok = decided_changes.where(F.col("status") == "ok")
     value_fields = [f for f in PATCH_FIELDS if f != "is_active"]
-    # Long form: one row per (vehicle, sent field, ok PUT).
-    long = None
-    for f in value_fields:
-        part = ok.where((F.col("method") == "PUT") & F.col(f"sent_{f}")).select(
-            "vehicle_id", F.lit(f).alias("field"), "seq", "received_at", _canonical(f).alias("value"))
-        long = part if long is None else long.unionByName(part)
-    stored_long = None
-    for f in value_fields:
-        part = vehicles.select(F.col("id").alias("vehicle_id"), F.lit(f).alias("field"),
-                               F.col(f).cast("string").alias("stored"))
-        stored_long = part if stored_long is None else stored_long.unionByName(part)
-    finals = long.groupBy("vehicle_id", "field").agg(
-        F.max_by(F.struct("value"), "seq").alias("__final"))
+    ok = decided_changes.where(F.col("status") == "ok")
+    entries = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"sent_{f}").alias("sent"),
+                                 F.col(f"v_{f}").cast("string").alias("value")) for f in value_fields])
+    long = (ok.where(F.col("method") == "PUT")
+            .select("vehicle_id", "seq", "received_at", F.explode(entries).alias("__e"))
+            .where(F.col("__e.sent"))
+            .select("vehicle_id", "seq", "received_at", F.col("__e.field").alias("field"),
+                    F.col("__e.value").alias("value")))
+    finals = long.groupBy("vehicle_id", "field").agg(F.max_by(F.struct("value"), "seq").alias("__final"))
     marked = long.join(finals, ["vehicle_id", "field"]).withColumn(
         "__differs", ~F.col("value").eqNullSafe(F.col("__final.value")))
-    last_diff = marked.groupBy("vehicle_id", "field").agg(
-        F.max(F.when(F.col("__differs"), F.col("seq"))).alias("__last_diff"))
-    trailing = (marked.join(last_diff, ["vehicle_id", "field"])
-                .where(~F.col("__differs") & (F.col("seq") > F.coalesce(F.col("__last_diff"), F.lit(-(2 ** 62))))))
-    runs = trailing.groupBy("vehicle_id", "field").agg(
-        F.min_by("received_at", "seq").alias("__run_start_at"), F.first("__last_diff").alias("__last_diff"),
-        F.first("__final").alias("__final"))
-    runs = runs.join(stored_long, ["vehicle_id", "field"], "left")
-    changed = F.col("__last_diff").isNotNull() | ~F.col("stored").eqNullSafe(F.col("__final.value"))
-    field_change = runs.where(changed).groupBy("vehicle_id").agg(
-        F.max("__run_start_at").alias("__changed_at"))
-    deactivation = ok.where((F.col("method") == "DELETE") | F.coalesce(F.col("v_is_active") == F.lit(False), F.lit(False))) \
+    runs = marked.groupBy("vehicle_id", "field").agg(
+        F.max(F.when(F.col("__differs"), F.col("seq"))).alias("__last_diff"),
+        F.first("__final").alias("__final"),
+        F.min_by("received_at", F.when(~F.col("__differs"), F.col("seq"))).alias("__first_same_at"),
+        F.max(F.when(~F.col("__differs"), F.col("seq"))).alias("__last_same_seq"))
+    # The trailing run starts after the last differing request; its first request is
+    # the change, found with one more pass only where a differing request exists.
+    trailing = (marked.join(runs.select("vehicle_id", "field", "__last_diff"), ["vehicle_id", "field"])
+                .where(~F.col("__differs") & (F.col("seq") > F.col("__last_diff")))
+                .groupBy("vehicle_id", "field").agg(F.min_by("received_at", "seq").alias("__run_start_at")))
+    stored_long = vehicles.select(F.col("id").alias("vehicle_id"), F.explode(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("stored")) for f in value_fields]))
+        .alias("__s")).select("vehicle_id", F.col("__s.field").alias("field"), F.col("__s.stored").alias("stored"))
+    fields = (runs.join(trailing, ["vehicle_id", "field"], "left")
+              .join(stored_long, ["vehicle_id", "field"], "left"))
+    changed_at = (F.when(F.col("__last_diff").isNotNull(), F.col("__run_start_at"))
+                  .when(~F.col("stored").eqNullSafe(F.col("__final.value")), F.col("__first_same_at")))
+    per_vehicle = fields.groupBy("vehicle_id").agg(
+        F.max(changed_at).alias("__changed_at"),
+        F.map_from_entries(F.collect_list(F.struct("field", "__final"))).alias("__finals"))
+    deactivation = ok.where((F.col("method") == "DELETE")
+                            | F.coalesce(F.col("v_is_active") == F.lit(False), F.lit(False))) \
         .groupBy("vehicle_id").agg(F.min_by("received_at", "seq").alias("__off_at"))
-    latest = ok.where(F.col("method") == "PUT").groupBy("vehicle_id").agg(
-        *[F.max_by(F.struct(F.col(f"v_{f}").alias("v")), F.when(F.col(f"sent_{f}"), F.col("seq")))
-          .alias(f"__last_{f}") for f in value_fields])
-    out = (vehicles.join(latest.withColumnRenamed("vehicle_id", "id"), "id", "left")
-           .join(field_change.withColumnRenamed("vehicle_id", "id"), "id", "left")
+    out = (vehicles.join(per_vehicle.withColumnRenamed("vehicle_id", "id"), "id", "left")
            .join(deactivation.withColumnRenamed("vehicle_id", "id"), "id", "left"))
+    types = dict(vehicles.dtypes)
     cols = []
     for c in vehicles.columns:
         if c in value_fields:
-            cols.append(F.when(F.col(f"__last_{c}").isNotNull(), F.col(f"__last_{c}.v"))
-                        .otherwise(F.col(c)).cast(dict(vehicles.dtypes)[c]).alias(c))
+            sent = F.try_element_at(F.col("__finals"), F.lit(c))
+            cols.append(F.when(sent.isNotNull(), sent["value"].cast(types[c])).otherwise(F.col(c)).alias(c))
         elif c == "is_active":
             cols.append((F.col("is_active") & F.col("__off_at").isNull()).alias("is_active"))
         elif c == "updated_at":
