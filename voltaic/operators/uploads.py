@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from voltaic.functions.columns import is_finite, reading_decimal, rule_errors, uuid_from
 from voltaic.functions.jsonish import (event_time, field, has_key, is_json_null, is_object_text,
                                        json_array, json_object, lenient_number)
-from voltaic.operators.access import with_caller_check, with_vehicle_check
+from voltaic.operators.access import with_access_checks
 from voltaic.schemas import READINGS
 
 MIN_RECORDS = 1
@@ -157,7 +157,7 @@ def judge_uploads(requests: DataFrame, users: DataFrame, vehicles: DataFrame) ->
     or inactive), 'unstorable' (a rounded reading overflows its column), 'ok'.
     Keeps the request columns, ``record_count`` and the parsed ``records``.
     """
-    checked = with_vehicle_check(with_caller_check(with_batches(requests), users), vehicles)
+    checked = with_access_checks(with_batches(requests), users, vehicles)
     valid = batch_valid(F.col("records"), F.col("batch_shape_ok"), F.col("record_count"))
     storable = F.coalesce(F.forall("records", record_storable), F.lit(False))
     status = (F.when(~F.col("caller_ok"), "unauthorized")
