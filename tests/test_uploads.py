@@ -142,3 +142,18 @@ def test_statuses_equal_one_at_a_time_model(spark, small_dir, odd_dir, which):
     want = {r.request_id: upload_status(r.asDict(), users, vehicles) for r in t.telemetry_requests.collect()}
     got = {r.request_id: r.status for r in ingest_status_job(spark, base).collect()}
     assert got == want
+
+
+def test_access_checks_agree_without_broadcast(spark, small_dir):
+    t = FleetTables(spark, small_dir)
+    direct = sorted(uploads.ingest_status(t.telemetry_requests, t.users, t.vehicles).collect())
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        narrow = uploads.ingest_status(t.telemetry_requests, t.users, t.vehicles)
+        plan = narrow._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(narrow.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" not in plan
+    assert rows == direct
