@@ -63,6 +63,15 @@ def saved_bundle(spark: SparkSession, base_dir: str) -> health.HealthBundle:
     return health.HealthBundle.load(spark, target)
 
 
+SELECT_FEATURES_SQL = """
+SELECT id, CAST(battery_percentage AS DOUBLE) AS battery_percentage, CAST(voltage_v AS DOUBLE) AS voltage_v,
+       CAST(current_a AS DOUBLE) AS current_a, CAST(speed_kph AS DOUBLE) AS speed_kph,
+       CAST(motor_temperature_c AS DOUBLE) AS motor_temperature_c,
+       CAST(ambient_temperature_c AS DOUBLE) AS ambient_temperature_c, CAST(distance_km AS DOUBLE) AS distance_km
+FROM telemetry
+"""
+
+
 def select_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The model's seven features of every stored reading, as doubles in fixed order."""
     return health.select_features(FleetTables(spark, base_dir).telemetry)

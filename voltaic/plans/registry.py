@@ -49,6 +49,47 @@ def apply_vehicle_requests(spark: SparkSession, requests: DataFrame, users: Data
     return RegistryRun(status, root)
 
 
+LOOKUP_USERS_SQL = """
+WITH sent AS (
+  SELECT request_id, json_extract_string(body, '$.email') AS email
+  FROM signup_requests
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.email') = 'VARCHAR'
+             ELSE false END
+), stored AS (
+  SELECT email, arg_min(id, id) AS user_id, arg_min(is_active, id) AS is_active FROM users GROUP BY email
+)
+SELECT s.request_id, st.user_id, st.is_active
+FROM sent s LEFT JOIN stored st ON st.email = lower(s.email)
+"""
+
+VALIDATE_USERS_SQL = r"""
+WITH parsed AS (
+  SELECT request_id, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_object,
+         CASE WHEN json_valid(body) THEN json_type(body, '$.email') END AS email_type,
+         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.email') END AS email,
+         CASE WHEN json_valid(body) THEN json_type(body, '$.full_name') END AS name_type,
+         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.full_name') END AS full_name,
+         CASE WHEN json_valid(body) THEN json_type(body, '$.password_hash') END AS hash_type
+  FROM signup_requests
+), errors AS (
+  SELECT request_id,
+         CASE WHEN NOT is_object THEN ['body']
+              ELSE list_sort(list_filter([
+                CASE WHEN NOT coalesce(email_type = 'VARCHAR'
+                                       AND regexp_full_match(email, '[^@\s]+@[^@\s.]+(\.[^@\s.]+)+'), false)
+                     THEN 'email' END,
+                CASE WHEN name_type IS NOT NULL AND name_type <> 'NULL'
+                          AND NOT coalesce(name_type = 'VARCHAR' AND length(full_name) <= 255, false)
+                     THEN 'full_name' END,
+                CASE WHEN NOT coalesce(hash_type = 'VARCHAR', false) THEN 'password_hash' END], lambda x: x IS NOT NULL))
+         END AS errors
+  FROM parsed
+)
+SELECT request_id, len(errors) = 0 AS valid, errors FROM errors
+"""
+
+
 def validate_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sign-up bodies with the sorted names of broken fields."""
     return registry.validate_users(FleetTables(spark, base_dir).signup_requests)
