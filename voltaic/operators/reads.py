@@ -178,9 +178,12 @@ def telemetry_read_rows(decided_reads: DataFrame, telemetry: DataFrame) -> DataF
         "request_id", "vehicle_id", "user_id", F.col("__b.level").alias("__level"),
         F.col("__b.block").alias("__block"))
     needed = call_blocks.select("vehicle_id", "user_id", "__level", "__block").distinct()
+    # At most len(_LEVELS) distinct values, so collecting them is bounded; readings
+    # are then expanded only into levels some call uses.
+    levels = sorted(r[0] for r in call_blocks.select("__level").distinct().collect()) or [_BASE_LEVEL]
     row_blocks = rows.select("*", F.explode(F.array(*[
         F.struct(F.lit(lv).alias("level"), F.shiftright(F.col("__u"), lv).alias("block"))
-        for lv in _LEVELS])).alias("__b")).select(
+        for lv in levels])).alias("__b")).select(
         *TELEMETRY_COLUMNS, F.col("__b.level").alias("__level"), F.col("__b.block").alias("__block"))
     row_blocks = row_blocks.join(needed, ["vehicle_id", "user_id", "__level", "__block"], "left_semi")
     per_block = Window.partitionBy("vehicle_id", "user_id", "__level", "__block").orderBy(*newest_first())
