@@ -170,35 +170,36 @@ class TrainResult:
     n_test: int
 
 
-def canonical_order(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+def canonical_order(df: DataFrame, n_rows: int, rows_per_partition: int = 200_000) -> DataFrame:
     """Fix the partitioning and row order of training data by row hash.
 
     Forest bagging draws per partition in row order, so a fixed layout makes
     retraining on the same rows give the same model.
     """
-    n = df.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
+    parts = max(1, math.ceil(n_rows / rows_per_partition))
     return df.repartition(parts, "__h", "__occ").sortWithinPartitions("__h", "__occ")
 
 
 def train_health_model(samples: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
                        seed: int = SEED) -> TrainResult:
-    """Split, fit on the training side, score the test side, and build the bundle."""
-    counts = samples.agg(F.count(F.lit(1)).alias("n"),
-                         F.sum(F.when(complete(samples), 1).otherwise(0)).alias("ok")).first()
-    split = split_train_test(samples, seed)
-    train = canonical_order(split.where(F.col("split") == "train")).cache()
+    """Split, fit on the training side, score the test side, and build the bundle.
+
+    The split is computed once and kept (memory, spilling to disk) for both sides.
+    """
+    n_rows = samples.count()
+    split = split_train_test(samples, seed).persist()
+    sizes = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
+    n_train, n_test = sizes.get("train", 0), sizes.get("test", 0)
+    train = canonical_order(split.where(F.col("split") == "train"), n_train)
     test = split.where(F.col("split") == "test")
     model = health_pipeline(num_trees, max_depth, seed).fit(train)
-    n_train = train.count()
-    train.unpersist()
-    scored = model.transform(test)
-    m = regression_metrics(scored, TARGET, "__prediction").first()
+    m = regression_metrics(model.transform(test), TARGET, "__prediction").first()
+    split.unpersist()
     metrics = {"mae": m["mae"], "r2": m["r2"], "n_test": m["n"]}
     info = {"seed": seed, "test_fraction": TEST_FRACTION, "num_trees": num_trees, "max_depth": max_depth,
             "n_train": n_train}
     bundle = HealthBundle(model, FEATURES, TARGET, metrics, info)
-    return TrainResult(bundle, counts["n"], counts["n"] - (counts["ok"] or 0), n_train, m["n"])
+    return TrainResult(bundle, n_rows, n_rows - n_train - n_test, n_train, n_test)
 
 
 def evaluate_bundle(bundle: HealthBundle, samples: DataFrame) -> DataFrame:
