@@ -78,6 +78,7 @@ def vehicle_recent_telemetry(telemetry: DataFrame, users: DataFrame, vehicles: D
         raise LookupError("not_found")
     rows = (telemetry.where((F.col("vehicle_id") == vehicle_id) & (F.col("user_id") == caller))
             .orderBy(*newest_first()).limit(limit))
+    # The window ranks at most ``limit`` (<= 500) rows, so one partition is enough.
     ranked = rows.withColumn("rank", F.row_number().over(Window.orderBy(*newest_first())))
     return ranked.select(F.col("rank").cast("int"), "id", "vehicle_id", *readings_as_double(READINGS),
                          "recorded_at", "ingested_at")
