@@ -132,10 +132,11 @@ def _vehicle_run(spark: SparkSession, base_dir: str) -> RegistryRun:
 
 
 def register_vehicles_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Registration decisions with the stored (upper-cased) VIN of accepted ones."""
-    t = FleetTables(spark, base_dir)
-    return registry.register_vehicles(t.vehicle_requests, t.users, t.vehicles).select(
-        "request_id", "seq", "status", "vin")
+    """Registration decisions with the stored (upper-cased) VIN of accepted ones; writes the
+    status table and a new vehicle snapshot."""
+    run = _vehicle_run(spark, base_dir)
+    posts = spark.read.parquet(f"{run.snapshot_root.rsplit('/', 1)[0]}/posts")
+    return posts.select("request_id", "seq", "status", "vin")
 
 
 def patch_vehicles_job(spark: SparkSession, base_dir: str) -> DataFrame:
