@@ -54,13 +54,29 @@ def train_and_save(samples: DataFrame, bundle_dir: str) -> DataFrame:
         "n_rows bigint, n_dropped bigint, n_train bigint, n_test bigint, num_trees int, mae double, r2 double")
 
 
+# Bundles already loaded in this process, by (Spark application, bundle folder).
+_LOADED: dict[tuple[str, str], health.HealthBundle] = {}
+_KEEP_LOADED = 4
+
+
 def saved_bundle(spark: SparkSession, base_dir: str) -> health.HealthBundle:
-    """The bundle for this folder's health samples, trained on first use."""
+    """The bundle for this folder's health samples, trained on first use.
+
+    A bundle loaded once is kept for later jobs of the same application; the
+    folder name changes whenever the training table does.
+    """
     t = FleetTables(spark, base_dir)
     target = bundle_dir_for(spark, t.path("health_samples"))
+    key = (spark.sparkContext.applicationId, target)
+    if key in _LOADED:
+        return _LOADED[key]
     if not _exists(spark, f"{target}/metadata/_SUCCESS"):
         train_and_save(t.health_samples, target)
-    return health.HealthBundle.load(spark, target)
+    bundle = health.HealthBundle.load(spark, target)
+    while len(_LOADED) >= _KEEP_LOADED:
+        _LOADED.pop(next(iter(_LOADED)))
+    _LOADED[key] = bundle
+    return bundle
 
 
 SELECT_FEATURES_SQL = """
