@@ -8,6 +8,7 @@ complete. Nothing here deletes a folder it was given.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,8 +75,10 @@ def _fs(spark: SparkSession, path: str):
 def publish_version(spark: SparkSession, table_root: str, version: str) -> None:
     """Point ``table_root`` at a complete version folder.
 
-    The pointer is written to a temporary name and renamed, so readers see the
-    old version or the new one, never a half-written table.
+    Each publish adds a new pointer file named by time (written under a
+    temporary name, then renamed), and readers take the newest one, so they see
+    the old version or the new one, never a half-written table. No file is
+    overwritten or removed.
     """
     fs, root = _fs(spark, table_root)
     jvm = spark.sparkContext._jvm
@@ -83,18 +86,20 @@ def publish_version(spark: SparkSession, table_root: str, version: str) -> None:
     out = fs.create(tmp, False)
     out.write(bytearray(version.encode("utf-8")))
     out.close()
-    target = jvm.org.apache.hadoop.fs.Path(root, POINTER_FILE)
-    if fs.exists(target):
-        fs.delete(target, False)  # only the pointer file this function wrote earlier
+    target = jvm.org.apache.hadoop.fs.Path(root, f"{POINTER_FILE}.{time.time_ns():020d}.{uuid.uuid4().hex[:8]}")
     if not fs.rename(tmp, target):
         raise OSError(f"could not publish {version} under {table_root}")
 
 
 def current_version(spark: SparkSession, table_root: str) -> str:
-    """Folder of the version a table root currently points at."""
+    """Folder of the version a table root currently points at (its newest pointer)."""
     fs, root = _fs(spark, table_root)
     jvm = spark.sparkContext._jvm
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(root, POINTER_FILE))
+    names = sorted(st.getPath().getName() for st in fs.listStatus(root)
+                   if st.getPath().getName().startswith(f"{POINTER_FILE}."))
+    if not names:
+        raise FileNotFoundError(f"no published version under {table_root}")
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(root, names[-1]))
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     name = reader.readLine()
     reader.close()
