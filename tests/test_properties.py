@@ -45,3 +45,61 @@ def test_signups_bulk_equals_sequential(spark, bodies, partitions):
     taken = {"ann@x.io"}
     want = {f"s{i}": signup_status({"body": b}, taken) for i, b in enumerate(bodies)}
     assert got == want
+
+
+PATCHES = [{}, {"nickname": None}, {"nickname": "n1"}, {"nickname": "n2"}, {"make": ""}, {"make": "M2"},
+           {"year": 2021}, {"year": 2101}, {"make": None}, {"odometer_km": 5}, {"odometer_km": 5.004},
+           {"battery_capacity_kwh": 0}, {"is_active": False}, {"is_active": True}, {"is_active": "no"}]
+
+
+@st.composite
+def vehicle_call(draw):
+    method = draw(st.sampled_from(["PUT", "PUT", "PUT", "DELETE", "POST"]))
+    user = draw(st.sampled_from(["u1", "u1", "u2", None]))
+    if method == "POST":
+        vin = draw(st.sampled_from(["NEWVIN001", "newvin001", "VIN0000001", "SHORT"]))
+        return (user, None, method, json.dumps({"vin": vin, "make": "M", "model": "X", "year": 2020,
+                                                 "battery_capacity_kwh": 50}))
+    vehicle = draw(st.sampled_from(["v1", "v1", "v2", "v9"]))
+    body = json.dumps(draw(st.sampled_from(PATCHES))) if method == "PUT" else None
+    return (user, vehicle, method, body)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(vehicle_call(), min_size=1, max_size=14))
+def test_vehicle_requests_bulk_equals_sequential(spark, calls):
+    from datetime import datetime, timezone
+
+    from tests.sequential_model import change_status, post_status
+    users = spark.createDataFrame([("u1", True), ("u2", True)], "id string, is_active boolean")
+    base = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    stored = [("v1", "u1", "VIN0000001", "nick", "Make", "Model", 2020, "50.00", "10.00", True),
+              ("v2", "u2", "VIN0000002", None, "Make", "Model", 2020, "50.00", "10.00", False)]
+    vehicles = (spark.createDataFrame(stored, "id string, user_id string, vin string, nickname string, make string, "
+                                              "model string, year int, c string, o string, is_active boolean")
+                .withColumn("battery_capacity_kwh", F.col("c").cast("decimal(10,2)"))
+                .withColumn("odometer_km", F.col("o").cast("decimal(12,2)"))
+                .withColumn("created_at", F.lit(base)).withColumn("updated_at", F.lit(base)).drop("c", "o"))
+    rows = [(f"q{i}", i, datetime(2025, 1, 1, 0, 0, i, tzinfo=timezone.utc), u, v, m, b)
+            for i, (u, v, m, b) in enumerate(calls)]
+    log = spark.createDataFrame(rows, "request_id string, seq bigint, received_at timestamp, user_id string, "
+                                      "vehicle_id string, method string, body string")
+    posts = registry.register_vehicles(log, users, vehicles)
+    changes = registry.decide_vehicle_changes(log, users, vehicles)
+    got = {r.request_id: r.status for r in posts.select("request_id", "status").unionByName(
+        changes.select("request_id", "status")).collect()}
+    model_users = {"u1": {"is_active": True}, "u2": {"is_active": True}}
+    model_vehicles = {r.id: r.asDict() for r in vehicles.collect()}
+    vins = {v["vin"] for v in model_vehicles.values()}
+    want = {}
+    for rid, seq, at, u, v, m, b in rows:
+        call = {"request_id": rid, "seq": seq, "received_at": at, "user_id": u, "vehicle_id": v, "method": m,
+                "body": b}
+        want[rid] = post_status(call, model_users, vins)[0] if m == "POST" else change_status(
+            call, model_users, model_vehicles)
+    assert got == want
+    snap = {r.id: r.asDict() for r in registry.apply_vehicle_changes(vehicles, changes).collect()}
+    for vid, v in model_vehicles.items():
+        for k in ("nickname", "make", "year", "battery_capacity_kwh", "odometer_km", "is_active"):
+            assert snap[vid][k] == v[k], (vid, k)
+        assert snap[vid]["updated_at"].astimezone(timezone.utc) == v["updated_at"].astimezone(timezone.utc)
