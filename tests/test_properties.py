@@ -103,3 +103,18 @@ def test_vehicle_requests_bulk_equals_sequential(spark, calls):
         for k in ("nickname", "make", "year", "battery_capacity_kwh", "odometer_km", "is_active"):
             assert snap[vid][k] == v[k], (vid, k)
         assert snap[vid]["updated_at"].astimezone(timezone.utc) == v["updated_at"].astimezone(timezone.utc)
+
+
+def test_reads_do_not_depend_on_partitioning(spark, small_dir):
+    from voltaic.operators import reads
+    from voltaic.sources.tables import FleetTables
+    t = FleetTables(spark, small_dir)
+    base = reads.recent_telemetry(t.telemetry, t.users, t.vehicles)
+    decided = reads.telemetry_read_status(t.telemetry_reads, t.users, t.vehicles)
+    base_rows = reads.telemetry_read_rows(decided, t.telemetry)
+    for n in (1, 3, 7):
+        shuffled = t.telemetry.repartition(n).orderBy(F.rand(n))
+        again = reads.recent_telemetry(shuffled, t.users, t.vehicles)
+        assert again.exceptAll(base).count() == 0 and base.exceptAll(again).count() == 0
+        rows = reads.telemetry_read_rows(decided.repartition(n), shuffled)
+        assert rows.exceptAll(base_rows).count() == 0 and base_rows.exceptAll(rows).count() == 0
