@@ -72,22 +72,24 @@ def _blocks(rows: DataFrame, key: str) -> list[DataFrame]:
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, key: list[str]) -> DataFrame:
     """Every occurrence of a benchmark window: the ``key`` columns of the document, item_id, first and end word."""
+    # The outer forms of explode keep Spark from deriving a filter that would compute the fingerprints many times over.
     items = benchmark.select("item_id", "text", word_hashes(F.col("text")).alias("words"))
-    windows = (add_fingerprints(items).select("item_id", F.inline(F.arrays_zip("prints", "windows")))
-               .select(F.col("prints").alias("print"), F.col("windows").alias("window"), "item_id").distinct())
+    windows = (add_fingerprints(items.where(F.size("words") >= WINDOW)).select("item_id", F.inline_outer(F.arrays_zip("prints", "windows")))
+               .select(F.col("prints").alias("print"), F.col("windows").alias("window"), "item_id")
+               .where("window IS NOT NULL").distinct())
     hashed = docs.select(*key, word_hashes(F.col("text")).alias("words"))
-    printed = add_fingerprints(hashed).where(F.size("windows") > 0).drop("words")
+    printed = add_fingerprints(hashed.where(F.size("words") >= WINDOW)).drop("words")
     # Neighbouring windows often have the same fingerprint: each run of them is looked up once.
     starts = F.filter(F.sequence(F.lit(0), F.size("prints") - 1),
                       lambda i: (i == 0) | (F.get("prints", i) != F.get("prints", i - 1)))
-    runs = (printed.withColumn("_starts", starts).select("*", F.posexplode("_starts").alias("_run", "_start"))
+    runs = (printed.withColumn("_starts", starts).select("*", F.posexplode_outer("_starts").alias("_run", "_start"))
             .withColumn("print", F.get("prints", F.col("_start"))))
     last = F.coalesce(F.get("_starts", F.col("_run") + 1), F.size("windows")) - 1
     found = [
         runs.join(F.broadcast(block), "print")
-        .select(*key, "item_id", F.explode(F.filter(
+        .select(*key, "item_id", F.explode_outer(F.filter(
             F.sequence("_start", last), lambda i: F.get("windows", i) == F.col("window"))).alias("first"))
-        .withColumn("end", F.col("first") + WINDOW)
+        .where("first IS NOT NULL").withColumn("end", F.col("first") + WINDOW)
         for block in _blocks(windows, "print")]
     return reduce(DataFrame.unionByName, [*found, *_short_hits(hashed, items, key)],
                   docs.sparkSession.createDataFrame([], hashed.select(*key).schema)
@@ -103,7 +105,7 @@ def _short_hits(hashed: DataFrame, items: DataFrame, key: list[str]) -> list[Dat
              .withColumn("word", F.get("item_words", F.col("at"))))
     first, size = F.col("_at") - F.col("at"), F.size("item_words")
     return [
-        hashed.select("*", F.posexplode("words").alias("_at", "word")).join(F.broadcast(block), "word")
+        hashed.select("*", F.posexplode_outer("words").alias("_at", "word")).join(F.broadcast(block), "word")
         .where((first >= 0) & (F.slice("words", F.greatest(first, F.lit(0)) + 1, size) == F.col("item_words")))
         .select(*key, "item_id", first.alias("first"), (first + size).alias("end"))
         for block in _blocks(short, "word")]
