@@ -26,14 +26,18 @@ INTEGER_TEXT = r"^\s*[+-]?\d+(\.0*)?\s*$"
 EPOCH_MILLIS_ABOVE = 2e10
 
 
-def json_object(text: Column) -> Column:
-    """The JSON object in ``text`` as map<string,string>; null if not an object."""
-    return F.when(F.ltrim(text).startswith("{"), F.from_json(text, "map<string,string>"))
+def json_value(text: Column, kind: str) -> Column:
+    """The one JSON value in ``text`` as type ``kind``; null if it is another type or more text follows.
+
+    The text is read as the only element of an array: ``from_json`` alone stops after the first value.
+    """
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>")
+    return F.get(F.get(F.filter(F.array(values), lambda found: F.size(found) == 1), F.lit(0)), F.lit(0))
 
 
-def json_array(text: Column) -> Column:
-    """The JSON array in ``text`` as array<string> of element texts; null if not an array."""
-    return F.when(F.ltrim(text).startswith("["), F.from_json(text, "array<string>"))
+def json_object(text: Column) -> Column:
+    """The JSON object in ``text`` as map<string,string>; null if not an object."""
+    return json_value(text, "map<string,string>")
 
 
 def field(obj: Column, key: str) -> Column:
@@ -51,11 +55,6 @@ def is_json_null(obj: Column, key: str) -> Column:
     return has_key(obj, key) & field(obj, key).isNull()
 
 
-def is_object_text(text: Column) -> Column:
-    """The JSON text is an object."""
-    return F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
-
-
 def lenient_number(text: Column) -> Column:
     """A JSON number or numeric string as double; NaN and infinities kept; else null.
 
@@ -69,7 +68,9 @@ def event_time(text: Column) -> Column:
     """Parse a device time: ISO text (no offset means UTC) or epoch seconds/milliseconds."""
     number = F.when(text.rlike(NUMBER_TEXT), F.trim(text).try_cast("decimal(38,9)"))
     epoch = F.when(F.abs(number) > F.lit(EPOCH_MILLIS_ABOVE), number / F.lit(1000)).otherwise(number)
-    with_offset = F.when(text.rlike(HAS_OFFSET_TEXT), text).otherwise(F.concat(text, F.lit("Z")))
+    # Spark's cast wants upper-case letters, and seconds before an offset.
+    full = F.regexp_replace(F.upper(text), r"^(\S{10}[T ]\d{2}:\d{2})(?!:)", "$1:00")
+    with_offset = F.when(text.rlike(HAS_OFFSET_TEXT), full).otherwise(F.concat(full, F.lit("Z")))
     iso = F.when(text.rlike(ISO_TIME_TEXT), with_offset.try_cast("timestamp"))
     return F.when(number.isNotNull(), _epoch_to_timestamp(epoch)).otherwise(iso)
 

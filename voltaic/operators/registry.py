@@ -91,7 +91,7 @@ def validate_users(signups: DataFrame) -> DataFrame:
 
 def _user_checks() -> list[Column]:
     broken = {
-        "email": ~(F.coalesce((_kind("email") == "string") & _text("email").rlike(EMAIL_PATTERN), F.lit(False))),
+        "email": ~(F.coalesce((_kind("email") == "string") & _text("email").rlike("(?U)" + EMAIL_PATTERN), F.lit(False))),
         "full_name": _sent_value("full_name") & ~F.coalesce(_string_len_between("full_name", 0, 255), F.lit(False)),
         "password_hash": ~F.coalesce(_kind("password_hash") == "string", F.lit(False)),
     }
@@ -196,7 +196,7 @@ def register_vehicles(vehicle_requests: DataFrame, users: DataFrame, vehicles: D
         F.when(ok, F.col("__vin")).alias("vin"),
         F.when(_kind("nickname") == "string", _text("nickname")).alias("nickname"),
         _text("make").alias("make"), _text("model").alias("model"),
-        _integer("year").cast("int").alias("year"),
+        _integer("year").try_cast("int").alias("year"),
         F.col("__capacity").alias("battery_capacity_kwh"), F.col("__odometer").alias("odometer_km"))
 
 
@@ -242,7 +242,7 @@ def _patch_values() -> list[Column]:
         F.when(_kind("nickname") == "string", _text("nickname")).alias("v_nickname"),
         F.when(_kind("make") == "string", _text("make")).alias("v_make"),
         F.when(_kind("model") == "string", _text("model")).alias("v_model"),
-        _integer("year").cast("int").alias("v_year"),
+        _integer("year").try_cast("int").alias("v_year"),
         stored_decimal(_number("battery_capacity_kwh"), 10).alias("v_battery_capacity_kwh"),
         stored_decimal(_number("odometer_km"), 12).alias("v_odometer_km"),
         F.when(_kind("is_active") == "boolean", _text("is_active") == "true").alias("v_is_active"),

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.functions.columns import is_finite, reading_decimal, rule_errors, uuid_from
-from voltaic.functions.jsonish import (event_time, field, has_key, is_json_null, is_object_text,
-                                       json_array, json_object, lenient_number)
+from voltaic.functions.jsonish import (event_time, field, has_key, is_json_null,
+                                       json_value, lenient_number)
 from voltaic.operators.access import with_access_checks
 from voltaic.schemas import READINGS
 
@@ -70,8 +70,9 @@ def with_batches(requests: DataFrame) -> DataFrame:
     ``records`` is null unless the body is an object whose 'records' is an array
     of objects; ``record_count`` is the array length whenever 'records' is an array.
     """
-    arr = json_array(field(json_object(F.col("body")), "records"))
-    all_objects = F.forall(arr, is_object_text)
+    arr = json_value(F.col("body"), "struct<records:array<string>>")["records"]
+    objects = json_value(F.col("body"), "struct<records:array<map<string,string>>>")["records"]
+    all_objects = F.forall(objects, lambda record: record.isNotNull())
     return (requests
             .withColumn("__arr", arr)
             .withColumn("record_count", F.size("__arr").cast("int"))
