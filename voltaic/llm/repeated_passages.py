@@ -92,11 +92,13 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
                    .groupBy("text").agg(F.min("id").alias("first_id"))
                    .select(_text_key("text").alias("text_key"), "first_id", "text"), f"{folder}/texts")
     runs = texts.mapInArrow(_window_runs, "text_key long, first_id long, print long, place int, windows array<long>")
-    repeated = (runs.groupBy("print").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"))
-                .where("low < high").select("print"))
+    # Both lists are written first: Spark splits a frequent key only in joins of tables that come fresh from a shuffle.
+    repeated = stored(runs.groupBy("print").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"))
+                      .where("low < high").select("print"), f"{folder}/prints")
     windows = stored(runs.join(repeated, "print").select("text_key", "first_id", "place", F.posexplode("windows").alias("i", "window"))
                      .select("text_key", "first_id", (F.col("place") + F.col("i")).alias("place"), "window"), f"{folder}/windows")
-    earliest = windows.groupBy("window").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")).where("low < high")
+    earliest = stored(windows.groupBy("window").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"))
+                      .where("low < high").select("window", "low"), f"{folder}/earliest")
     hits = (windows.join(earliest, "window").where("first_id > low")
             .groupBy("text_key").agg(F.collect_list("place").alias("places")))
     return texts.join(hits, "text_key", "left").mapInArrow(
