@@ -157,3 +157,10 @@ def test_access_checks_agree_without_broadcast(spark, small_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "BroadcastHashJoin" not in plan
     assert rows == direct
+
+
+def test_repeated_calls_are_judged_once_each(spark, small_dir):
+    t = FleetTables(spark, small_dir)
+    once = t.telemetry_requests.orderBy("seq").limit(20)
+    twice = uploads.ingest_status(once.unionByName(once), t.users, t.vehicles)
+    assert sorted(twice.collect()) == sorted(uploads.ingest_status(once, t.users, t.vehicles).collect() * 2)

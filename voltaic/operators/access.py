@@ -35,34 +35,20 @@ def with_vehicle_check(requests: DataFrame, vehicles: DataFrame, flag: str = "ve
     return joined.withColumn(flag, F.coalesce(ok, F.lit(False))).drop("__vid", "__owner", "__vactive")
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Catalyst's size estimate of ``df`` is within the broadcast threshold."""
-    threshold = int(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
-    if threshold <= 0:
-        return False
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= threshold
-
-
 def with_access_checks(requests: DataFrame, users: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Add ``caller_ok`` and ``vehicle_ok`` to wide request rows (e.g. carrying bodies).
 
-    When both registry sides fit the broadcast threshold, the checks join the
-    request rows directly (broadcast, no shuffle). Otherwise they run on a
-    narrow (request_id, user_id, vehicle_id) projection, where skewed callers or
-    vehicles cost little, and the two flags join back by request id, so wide
-    rows are shuffled once, evenly, instead of twice by skewed keys.
+    The checks run on the narrow distinct (request_id, user_id, vehicle_id), where
+    skewed callers or vehicles cost little. The flags join back by all three, so
+    wide rows are shuffled once at most, evenly, and repeated calls stay as they are.
     """
-    active = users.where(F.col("is_active")).select("id")
-    owners = vehicles.select("id", "user_id", "is_active")
-    if fits_broadcast(active) and fits_broadcast(owners):
-        return with_vehicle_check(with_caller_check(requests, users), vehicles)
-    keys = requests.select("request_id", "user_id", "vehicle_id")
+    keys = requests.select("request_id", "user_id", "vehicle_id").distinct()
     flags = with_vehicle_check(with_caller_check(keys, users), vehicles).select(
-        "request_id", "caller_ok", "vehicle_ok")
-    return requests.join(flags, "request_id", "left").withColumn(
-        "caller_ok", F.coalesce(F.col("caller_ok"), F.lit(False))).withColumn(
-        "vehicle_ok", F.coalesce(F.col("vehicle_ok"), F.lit(False)))
+        F.col("request_id").alias("__request"), F.col("user_id").alias("__user"),
+        F.col("vehicle_id").alias("__vehicle"), "caller_ok", "vehicle_ok")
+    same_call = (F.col("request_id").eqNullSafe(F.col("__request")) & F.col("user_id").eqNullSafe(F.col("__user"))
+                 & F.col("vehicle_id").eqNullSafe(F.col("__vehicle")))
+    return requests.join(flags, same_call).drop("__request", "__user", "__vehicle")
 
 
 def active_user_gate(logs: dict[str, DataFrame], users: DataFrame) -> DataFrame:
