@@ -50,10 +50,10 @@ def recent_telemetry(telemetry: DataFrame, users: DataFrame, vehicles: DataFrame
         raise ValueError(f"invalid: limit must be within 1..{MAX_LIMIT}, got {limit}")
     keys = reachable_vehicles(users, vehicles).select(
         F.col("id").alias("vehicle_id"), "user_id")
-    readings = telemetry.join(keys, ["vehicle_id", "user_id"], "left_semi")
     window = Window.partitionBy("vehicle_id", "user_id").orderBy(*newest_first())
-    ranked = readings.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= limit)
-    return ranked.select("user_id", "vehicle_id", F.col("rank").cast("int"), "id",
+    # Ranked before the join: the limit then cuts busy vehicles before any shuffle of readings.
+    ranked = telemetry.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= limit)
+    return ranked.join(keys, ["vehicle_id", "user_id"], "left_semi").select("user_id", "vehicle_id", F.col("rank").cast("int"), "id",
                          *readings_as_double(READINGS), "recorded_at", "ingested_at")
 
 
