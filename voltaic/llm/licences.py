@@ -50,6 +50,12 @@ SENTENCES = {
     "gpl3-later": [
         "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software "
         "foundation either version 3 of the license or at your option any later version"],
+    # The same notices with a semicolon after "Foundation", which ends a sentence.
+    "gpl-terms": [
+        "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software "
+        "foundation"],
+    "gpl2-or-later": ["either version 2 of the license or at your option any later version"],
+    "gpl3-or-later": ["either version 3 of the license or at your option any later version"],
     "mpl2-notice": [
         "subject to the terms of the mozilla public license v 2 0", "licensed under the mozilla public license version 2 0"],
     "cc-by-4": ["licensed under cc by 4 0", "licensed under a creative commons attribution 4 0 international license"],
@@ -68,7 +74,9 @@ RULES = [
     ("ISC", ["isc-grant"]),
     ("Apache-2.0", ["apache-title"]),
     ("Apache-2.0", ["apache-notice"]),
+    ("GPL-2.0-or-later", ["gpl-terms", "gpl2-or-later"]),
     ("GPL-2.0-or-later", ["gpl2-later"]),
+    ("GPL-3.0-or-later", ["gpl-terms", "gpl3-or-later"]),
     ("GPL-3.0-or-later", ["gpl3-later"]),
     ("GPL-2.0-only", ["gpl2-notice"]),
     ("GPL-3.0-only", ["gpl3-notice"]),
@@ -78,8 +86,11 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
 ]
 
-_LINE_ENDS = r"\n|(?<=[.!?:;])\s+"
-_PARAGRAPH_ENDS = r"\n\s*\n|(?<=[.!?:;])\s+"
+_SENTENCE_ENDS = r"(?<=[.!?:;])(?<!\b[Vv]\.)\s+"  # the point in "v. 2.0" ends none
+_LINE_ENDS = rf"\n|{_SENTENCE_ENDS}"
+_PARAGRAPH_ENDS = rf"\n[\s*#/;%=-]*\n|{_SENTENCE_ENDS}"  # also at the empty lines of comments
+_OPENING = (r"^(?:(?!(?:not|never|none|if|whether|that|which|what|who) )[a-z0-9]+ ){1,20}(?:is|are) (?=licensed|subject)"
+            r"|^[0-9] (?=licensed|subject)")
 _HINT = "(?i)licen[sc]e|permission|redistribution"  # every rule has a sentence with one of these words
 
 
@@ -87,7 +98,7 @@ def normalised(sentence: Column) -> Column:
     """Letters and digits in lower case with single blanks between the words."""
     plain = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
     verb = F.regexp_replace(plain, r"\b(?:released|distributed|made available|available|provided) under\b", "licensed under")
-    return F.regexp_replace(verb, r"^(?:[0-9] )?(?:(?:this|the) [a-z]+ (?:[a-z]+ )?is |all code is )(?=licensed|subject)", "")
+    return F.regexp_replace(verb, _OPENING, "")
 
 
 def sentence_ids(text: Column, ends: str) -> Column:
