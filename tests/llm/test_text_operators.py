@@ -99,6 +99,16 @@ def test_personal_data(spark, folder):
     assert by_id(personal_data.find_personal_data(spark, folder), "base_sha256") == wanted
 
 
+def test_bank_numbers_before_other_words(spark):
+    # The bank numbers are published examples.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819"
+    texts = [f"{german} BIC COBADEFFXXX", f"IBAN {german} EUR 20", f"{german} 2027 01", f"{british} {german} {british}", f"{german}1", german[:-1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = by_id(docs.select("doc_id", F.transform(personal_data.personal_data(F.col("text")), lambda s: F.when(
+        s["kind"] == "iban", s["value"])).alias("found")), "found")
+    assert [[v for v in found[i] if v] for i in range(len(texts))] == [[german]] * 3 + [[british, german, british], [], []]
+
+
 def test_quality_measures_and_verdict(spark, folder):
     rows = by_id(quality_rules.rate_documents(spark, folder), *quality_rules.MEASURES, "base_failed", "kept")
     for i, text in made_up_documents():

@@ -1,9 +1,9 @@
 """Personal data in texts: patterns propose spans, checksums and nearby words judge them.
 
 Patterns propose spans of each kind; validators then drop those that can't be real: card
-numbers need a right Luhn digit, IBANs a right mod-97 remainder, addresses parts up to
-255, phone numbers 10 to 15 digits. What is left gets a score, which rises when a word
-that belongs to the kind ("call", "card") stands nearby.
+numbers need a right Luhn digit, IBANs the length of their country and a right mod-97
+remainder, addresses parts up to 255, phone numbers 10 to 15 digits. What is left gets a
+score, which rises when a word that belongs to the kind ("call", "card") stands nearby.
 
 Everything is a column expression. A pattern cuts the text into the gaps between its
 matches and the matches themselves; positions are sums of their lengths. The patterns
@@ -68,6 +68,16 @@ def _valid_card(value: Column) -> Column:
     return F.length(_digits(value)).between(14, 19) & luhn_valid(_digits(value))
 
 
+# Countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+_IBAN = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items())
+
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 
@@ -92,7 +102,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[ -]?[0-9]){13}", r"[0-9](?:[ -]?[0-9])++", _valid_card, 0.7, "card|visa|credit|pay|master"),
     Kind("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(10, 15), 0.7,
          "phone|call|tel|mobile|fax|contact"),
-    Kind("iban", r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    Kind("iban", r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", rf"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])",
          lambda v: mod97_valid(F.replace(v, F.lit(" "), F.lit(""))), 0.9, "iban|bank|account|transfer"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
