@@ -109,6 +109,15 @@ def test_bank_numbers_before_other_words(spark):
     assert [[v for v in found[i] if v] for i in range(len(texts))] == [[german]] * 3 + [[british, german, british], [], []]
 
 
+def test_masks_cover_all_spans(spark):
+    # Numbers and addresses are made up for the test.
+    texts = {"+33.6.12.34.56.78": "[PHONE]", "Call +33.6.12.34.56.78, é 日 a.b@mail.example!": "Call [PHONE], é 日 [EMAIL]!",
+             "nothing": "nothing", "": "", None: None, "10.0.0.1 10.0.0.2": "[IP] [IP]",
+             "é 10.0.0.1, a@b.example; " * 300 + "end": "é [IP], [EMAIL]; " * 300 + "end"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert by_id(docs.withColumn("text", personal_data.masked(F.col("text"))), "text") == dict(enumerate(texts.values()))
+
+
 def test_quality_measures_and_verdict(spark, folder):
     rows = by_id(quality_rules.rate_documents(spark, folder), *quality_rules.MEASURES, "base_failed", "kept")
     for i, text in made_up_documents():

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
-_SUM_BLOCK = 128
+_BLOCK = 128
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -32,14 +32,14 @@ def _sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda total, x: total + x)
 
 
-def _running_sums(numbers: Column) -> Column:
-    """Sums of the first 1, 2, 3 ... numbers; sums of whole blocks keep long arrays fast."""
-    def sums(n: Column) -> Column:
-        blocks = F.transform(F.sequence(F.lit(0), (F.size(n) / _SUM_BLOCK).cast("int")),
-                             lambda b: _sum(F.slice(n, b * _SUM_BLOCK + 1, F.lit(_SUM_BLOCK))))
-        return _let(blocks, lambda b: F.transform(n, lambda _, i: _sum(F.slice(b, F.lit(1), F.floor(i / _SUM_BLOCK).cast("int")))
-                                                  + _sum(F.slice(n, i - i % _SUM_BLOCK + 1, i % _SUM_BLOCK + 1))))
-    return _let(numbers, sums)
+def _running(numbers: Column, total: Callable[[Column], Column]) -> Column:
+    """Totals (such as sums) of the first 1, 2, 3 ... numbers; totals of whole blocks keep long arrays fast."""
+    def totals(n: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), (F.size(n) / _BLOCK).cast("int")),
+                             lambda b: total(F.slice(n, b * _BLOCK + 1, F.lit(_BLOCK))))
+        return _let(blocks, lambda b: F.transform(n, lambda _, i: total(F.concat(
+            F.slice(b, F.lit(1), F.floor(i / _BLOCK).cast("int")), F.slice(n, i - i % _BLOCK + 1, i % _BLOCK + 1)))))
+    return _let(numbers, totals)
 
 
 def _digits(value: Column) -> Column:
@@ -123,7 +123,7 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
     def build(cut: Column) -> Column:
         gaps, found = cut["gaps"], cut["found"]
         steps = F.transform(found, lambda _, i: F.length(F.get(gaps, i)) + F.coalesce(F.length(F.get(found, i - 1)), F.lit(0)))
-        all_spans = _let(_running_sums(steps), lambda starts: F.transform(found, lambda value, i: F.struct(
+        all_spans = _let(_running(steps, _sum), lambda starts: F.transform(found, lambda value, i: F.struct(
             F.get(starts, i).cast("long").alias("start"),
             F.lit(rank).alias("rank"),
             (F.get(starts, i) + F.length(value)).cast("long").alias("end"),
@@ -142,18 +142,39 @@ def personal_data(text: Column) -> Column:
     return F.array_sort(F.concat(*[F.coalesce(_spans(text, kind, rank), none) for rank, kind in enumerate(KINDS)]))
 
 
-def _mask(text: Column, kind: Kind) -> Column:
-    def build(cut: Column) -> Column:
-        found = F.transform(cut["found"], lambda v: F.when(kind.valid(v), F.lit(f"[{kind.name.upper()}]")).otherwise(v))
-        return F.array_join(F.zip_with(cut["gaps"], found, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
-    return _let(text, lambda t: F.when(_may_hold(t, kind), _let(_cut(t, kind), build)).otherwise(t))
+def _merged(spans: Column) -> Column:
+    """Ranges of overlapping spans (sorted by start), each with the kind of its longest span."""
+    def build(s: Column, reach: Column) -> Column:
+        firsts = F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda i: (i == 0) | (F.get(s, i)["start"] >= F.get(reach, i - 1)))
+        return _let(firsts, lambda f: F.transform(f, lambda first, k: _let(F.coalesce(F.get(f, k + 1), F.size(s)), lambda after: F.struct(
+            F.get(s, first)["start"].alias("start"), F.get(reach, after - 1).alias("end"),
+            F.array_max(F.transform(F.slice(s, first + 1, after - first), lambda x: F.struct(
+                (x["end"] - x["start"]).alias("length"), (-x["rank"]).alias("order"), x["kind"].alias("kind"))))["kind"].alias("kind")))))
+    return _let(spans, lambda s: _let(_running(F.transform(s, lambda x: x["end"]), F.array_max), lambda reach: build(s, reach)))
+
+
+def _replaced(text: Column, ranges: Column) -> Column:
+    """The text with each range replaced by its kind. Blocks of ranges are cut out first, as each cut reads its text from the start."""
+    def end_of(r: Column, i: Column) -> Column:
+        return F.coalesce(F.get(r, i)["end"], F.lit(0)).cast("int")
+
+    def block(r: Column, b: Column) -> Column:
+        start = end_of(r, b * _BLOCK - 1)
+        own = F.slice(r, b * _BLOCK + 1, F.lit(_BLOCK))
+        piece = F.substr(text, start + 1, F.element_at(own, -1)["end"].cast("int") - start)
+        return _let(F.struct(piece.alias("piece"), own.alias("own"), start.alias("start")), lambda x: F.array_join(F.transform(
+            x["own"], lambda span, i: _let(F.when(i == 0, x["start"]).otherwise(end_of(x["own"], i - 1)), lambda last: F.concat(
+                F.substr(x["piece"], last - x["start"] + 1, span["start"].cast("int") - last),
+                F.lit("["), F.upper(span["kind"]), F.lit("]")))), ""))
+    return _let(ranges, lambda r: F.concat(
+        F.array_join(F.transform(F.sequence(F.lit(0), F.floor((F.size(r) - 1) / _BLOCK).cast("int")), lambda b: block(r, b)), ""),
+        F.substr(text, end_of(r, F.size(r) - 1) + 1)))
 
 
 def masked(text: Column) -> Column:
-    """The text with each span replaced by its kind, such as ``[EMAIL]``."""
-    for kind in KINDS:
-        text = _mask(text, kind)
-    return text
+    """The text with personal data replaced by its kind, such as ``[EMAIL]``; overlapping spans are replaced as one."""
+    return _let(F.make_valid_utf8(text), lambda t: _let(personal_data(t), lambda spans: F.when(
+        F.size(spans) > 0, _replaced(t, _merged(spans))).otherwise(t)))
 
 
 def _listed(spans: Column) -> Column:
