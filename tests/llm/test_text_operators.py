@@ -220,6 +220,17 @@ def test_standard_licence_notices(spark):
     assert {name for name, _ in licences.RULES} == {*NOTICES, "BSD-2-Clause"}
 
 
+def test_licence_titles_and_spellings(spark):
+    gpl2 = "  GNU GENERAL PUBLIC LICENSE\n    Version 2, June 1991\n\n Copyright (C) 1989, 1991\n\n"
+    gpl3 = "  GNU GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n\n"
+    texts = {gpl2: "GPL-2.0-only", gpl2 + NOTICES["GPL-2.0-or-later"]: "GPL-2.0-only", gpl3 + NOTICES["GPL-3.0-or-later"]: "GPL-3.0-only",
+             "Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/": "Apache-2.0",
+             "Mozilla Public License Version 2.0\n=====\n\n1. Definitions": "MPL-2.0",
+             "Creative Commons Attribution-ShareAlike 4.0 International Public\nLicense\n\nBy exercising": "CC-BY-SA-4.0",
+             "Licensed under the Apache License 2.0": "Apache-2.0", "Foo is released under the GPLv3.": "GPL-3.0-only"}
+    assert licences_of(spark, list(texts)) == [[name] for name in texts.values()]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.keep_one_of_each(none).count() == 0

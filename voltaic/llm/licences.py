@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 # Known licence sentences, normalised, by identifier.
 SENTENCES = {
-    "apache-notice": ["licensed under the apache license version 2 0", "licensed under the apache license version 2 0 the license"],
+    "apache-notice": ["licensed under the apache license version 2 0", "licensed under the apache license version 2 0 the license",
+                      "licensed under the apache license 2 0", "licensed under the apache license v2 0", "licensed under the apache 2 0 license",
+                      "licensed under apache license 2 0", "licensed under apache 2 0",
+                      "the asf licenses this file to you under the apache license version 2 0 the license"],
     "apache-title": ["apache license version 2 0 january 2004"],
-    "mit-notice": ["licensed under the mit license", "mit license", "the mit license", "the mit license mit"],
+    "mit-notice": ["licensed under the mit license", "licensed under mit license", "licensed under mit", "mit license", "the mit license", "the mit license mit"],
     "mit-grant": [
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
         "files the software to deal in the software without restriction including without limitation the rights to use copy modify "
@@ -42,8 +45,13 @@ SENTENCES = {
     "bsd-names": [
         "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
         "from this software without specific prior written permission"],
-    "gpl2-notice": ["licensed under the gnu general public license version 2"],
-    "gpl3-notice": ["licensed under the gnu general public license version 3"],
+    "gpl2-notice": ["licensed under the gnu general public license version 2", "licensed under the gnu general public license v2 0",
+                    "licensed under the gnu gpl version 2", "licensed under the gpl version 2", "licensed under the gplv2"],
+    "gpl3-notice": ["licensed under the gnu general public license version 3", "licensed under the gnu general public license v3 0",
+                    "licensed under the gnu gpl version 3", "licensed under the gpl version 3", "licensed under the gplv3"],
+    "gpl2-title": ["gnu general public license version 2 june 1991"],
+    "gpl3-title": ["gnu general public license version 3 29 june 2007"],
+    "mpl2-title": ["mozilla public license version 2 0"],
     "gpl2-later": [
         "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software "
         "foundation either version 2 of the license or at your option any later version"],
@@ -58,10 +66,16 @@ SENTENCES = {
     "gpl3-or-later": ["either version 3 of the license or at your option any later version"],
     "mpl2-notice": [
         "subject to the terms of the mozilla public license v 2 0", "licensed under the mozilla public license version 2 0"],
-    "cc-by-4": ["licensed under cc by 4 0", "licensed under a creative commons attribution 4 0 international license"],
-    "cc-by-sa-4": ["licensed under cc by sa 4 0", "licensed under a creative commons attribution sharealike 4 0 international license"],
+    "cc-by-4": ["licensed under cc by 4 0", "licensed under a creative commons attribution 4 0 international license",
+                "licensed under the creative commons attribution 4 0 international license",
+                "creative commons attribution 4 0 international public license"],
+    "cc-by-sa-4": ["licensed under cc by sa 4 0", "licensed under a creative commons attribution sharealike 4 0 international license",
+                   "licensed under the creative commons attribution sharealike 4 0 international license",
+                   "creative commons attribution sharealike 4 0 international public license"],
     "cc-by-nc-4": ["licensed under cc by nc 4 0",
-                   "licensed under a creative commons attribution noncommercial 4 0 international license"],
+                   "licensed under a creative commons attribution noncommercial 4 0 international license",
+                   "licensed under the creative commons attribution noncommercial 4 0 international license",
+                   "creative commons attribution noncommercial 4 0 international public license"],
 }
 
 # Licences (SPDX names) and the sentences that state them. Longer rules come before the rules they contain.
@@ -74,6 +88,11 @@ RULES = [
     ("ISC", ["isc-grant"]),
     ("Apache-2.0", ["apache-title"]),
     ("Apache-2.0", ["apache-notice"]),
+    # The full texts end with an example notice, which grants no later versions.
+    ("GPL-2.0-only", ["gpl2-title", "gpl-terms", "gpl2-or-later"]),
+    ("GPL-2.0-only", ["gpl2-title"]),
+    ("GPL-3.0-only", ["gpl3-title", "gpl3-later"]),
+    ("GPL-3.0-only", ["gpl3-title"]),
     ("GPL-2.0-or-later", ["gpl-terms", "gpl2-or-later"]),
     ("GPL-2.0-or-later", ["gpl2-later"]),
     ("GPL-3.0-or-later", ["gpl-terms", "gpl3-or-later"]),
@@ -81,17 +100,19 @@ RULES = [
     ("GPL-2.0-only", ["gpl2-notice"]),
     ("GPL-3.0-only", ["gpl3-notice"]),
     ("MPL-2.0", ["mpl2-notice"]),
+    ("MPL-2.0", ["mpl2-title"]),
     ("CC-BY-4.0", ["cc-by-4"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
 ]
 
 _SENTENCE_ENDS = r"(?<=[.!?:;])(?<!\b[Vv]\.)\s+"  # the point in "v. 2.0" ends none
-_LINE_ENDS = rf"\n|{_SENTENCE_ENDS}"
+_LINE_ENDS = rf"\n(?!\s*Version [0-9])|{_SENTENCE_ENDS}"  # titles have their version on the next line
 _PARAGRAPH_ENDS = rf"\n[\s*#/;%=-]*\n|{_SENTENCE_ENDS}"  # also at the empty lines of comments
 _OPENING = (r"^(?:(?!(?:not|never|none|if|whether|that|which|what|who) )[a-z0-9]+ ){1,20}(?:is|are) (?=licensed|subject)"
             r"|^[0-9] (?=licensed|subject)")
-_HINT = "(?i)licen[sc]e|permission|redistribution"  # every rule has a sentence with one of these words
+# Every rule has a sentence with one of these.
+_HINT = r"(?i)licen[sc]e|permission|redistribution|(?:released|distributed|available|provided)[\s*#/]+under"
 
 
 def normalised(sentence: Column) -> Column:
