@@ -7,8 +7,9 @@ import json
 from pyspark.sql import functions as F
 
 from voltaic.functions.jsonish import event_time
-from voltaic.operators.registry import register_vehicles, validate_users
-from voltaic.operators.uploads import validate_batches
+from voltaic.operators.registry import register_vehicles, validate_users, validate_vehicle_patches, validate_vehicles
+from voltaic.operators.uploads import conform_types, fill_defaults, validate_batches
+from voltaic.plans.service import upload_errors
 
 READING = {"battery_percentage": 50, "voltage_v": 350, "current_a": 1, "speed_kph": 10, "motor_temperature_c": 40,
            "ambient_temperature_c": 20, "distance_km": 5}
@@ -33,6 +34,43 @@ def test_upload_shapes(spark):
     assert got == {k: valid for k, (_, valid) in bodies.items()}
 
 
+# Text that must not follow a valid body.
+TRAILERS = ["]", "] x", "],[{}", "]]", ", 1", ',{"end_of_body": "x"}]', "}", " null"]
+
+
+def test_nothing_may_follow_a_body(spark):
+    upload, signup = {"records": [READING]}, {"email": "a@b.example", "password_hash": "made-up"}
+    vehicle = {"vin": "MADEUPVIN12345678", "make": "a", "model": "b", "year": 2020, "battery_capacity_kwh": 50}
+    checks = [(validate_batches, "-", upload), (validate_users, "-", signup), (validate_vehicles, "POST", vehicle),
+              (validate_vehicle_patches, "PUT", {"make": "a"})]
+    for validate, method, body in checks:
+        text = json.dumps(body)
+        rows = [(end, method, text + end) for end in ["", " \n", *TRAILERS]]
+        found = {r.request_id: r.valid for r in validate(spark.createDataFrame(rows, "request_id string, method string, body string")).collect()}
+        assert found == {end: not end.strip() for end, _, _ in rows}, validate.__name__
+
+
+def test_each_upload_names_its_broken_batch_rules(spark):
+    bodies = {"good": [READING], "empty": [], "too many": [READING] * 501, "too many and no object": [READING] * 500 + [1], "no object": [1]}
+    rows = [(name, json.dumps({"records": records})) for name, records in bodies.items()]
+    found = upload_errors(spark.createDataFrame([*rows, ("no list", "{}")], "request_id string, body string")).collect()
+    assert {r.request_id: r.errors for r in found} == {
+        "good": [], "empty": ["records"], "too many": ["records"], "too many and no object": ["body", "records"],
+        "no object": ["body"], "no list": ["body"]}
+
+
+def test_uploads_are_parsed_once(spark):
+    rows = [("good", json.dumps({"records": [READING, READING | {"voltage_v": "1.005"}]})), ("bad", json.dumps({"records": [READING, {}]}))]
+    requests = spark.createDataFrame(rows, "request_id string, body string").withColumn("received_at", F.timestamp_seconds(F.lit(60)))
+    typed = conform_types(requests)
+    assert [(r.request_id, r.position, float(r.voltage_v), r.storable) for r in typed.collect()] == [
+        ("good", 0, 350.0, True), ("good", 1, 1.01, True)]
+    assert [(r.position, r.recorded_at == r.ingested_at) for r in fill_defaults(requests).collect()] == [(0, True), (1, True)]
+    for df in (typed, fill_defaults(requests)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("from_json") <= 4, plan
+
+
 def test_times_without_seconds_and_in_small_letters(spark):
     texts = ["2024-01-01T10:00", "2024-01-01t10:00:00z", "2024-01-01T12:00+02:00", "2024-01-01 10:00:00.000"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(F.unix_seconds(event_time(F.col("t"))).alias("s"))

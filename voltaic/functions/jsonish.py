@@ -26,18 +26,27 @@ INTEGER_TEXT = r"^\s*[+-]?\d+(\.0*)?\s*$"
 EPOCH_MILLIS_ABOVE = 2e10
 
 
-def json_value(text: Column, kind: str) -> Column:
-    """The one JSON value in ``text`` as type ``kind``; null if it is another type or more text follows.
+END_MARK = "end_of_body"
 
-    The text is read as the only element of an array: ``from_json`` alone stops after the first value.
+
+def json_value(text: Column, fields: str | None = None) -> Column:
+    """The one JSON object in ``text``; null if it is anything else or more text follows it.
+
+    ``fields`` names the fields to read (``"name type, ..."``); without it the object becomes a
+    map<string,string>. ``from_json`` alone ignores text after the first value. So the text is read as
+    the first element of an array whose second, and last, element holds a digest of the text, which
+    the text itself cannot contain.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>")
-    return F.get(F.get(F.filter(F.array(values), lambda found: F.size(found) == 1), F.lit(0)), F.lit(0))
+    kind = "map<string,string>" if fields is None else f"struct<{fields}, {END_MARK}: string>"
+    digest = F.md5(text)
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f', {{"{END_MARK}": "'), digest, F.lit('"}]')), f"array<{kind}>")
+    complete = F.filter(F.array(values), lambda found: (F.size(found) == 2) & (F.get(found, F.lit(1))[END_MARK] == digest))
+    return F.get(F.get(complete, F.lit(0)), F.lit(0))
 
 
 def json_object(text: Column) -> Column:
     """The JSON object in ``text`` as map<string,string>; null if not an object."""
-    return json_value(text, "map<string,string>")
+    return json_value(text)
 
 
 def field(obj: Column, key: str) -> Column:

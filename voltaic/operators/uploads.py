@@ -70,16 +70,15 @@ def with_batches(requests: DataFrame) -> DataFrame:
     ``records`` is null unless the body is an object whose 'records' is an array
     of objects; ``record_count`` is the array length whenever 'records' is an array.
     """
-    arr = json_value(F.col("body"), "struct<records:array<string>>")["records"]
-    objects = json_value(F.col("body"), "struct<records:array<map<string,string>>>")["records"]
-    all_objects = F.forall(objects, lambda record: record.isNotNull())
+    arr = json_value(F.col("body"), "records: array<string>")["records"]
+    objects = json_value(F.col("body"), "records: array<map<string,string>>")["records"]
+    all_objects = F.forall("__objects", lambda record: record.isNotNull())
     return (requests
-            .withColumn("__arr", arr)
+            .withColumn("__arr", arr).withColumn("__objects", objects)
             .withColumn("record_count", F.size("__arr").cast("int"))
             .withColumn("batch_shape_ok", F.coalesce(F.col("__arr").isNotNull() & all_objects, F.lit(False)))
-            .withColumn("records", F.when(F.col("batch_shape_ok"), F.transform(
-                F.transform("__arr", lambda x: F.from_json(x, "map<string,string>")), record_from_object)))
-            .drop("__arr"))
+            .withColumn("records", F.when(F.col("batch_shape_ok"), F.transform("__objects", record_from_object)))
+            .drop("__arr", "__objects"))
 
 
 def batch_valid(records: Column, shape_ok: Column, count: Column) -> Column:
@@ -120,9 +119,11 @@ def validate_batches(requests: DataFrame) -> DataFrame:
 
 
 def _valid_records(requests: DataFrame, *keep: str) -> DataFrame:
+    # Invalid batches are emptied, not filtered: Spark would push a filter below the parse and parse twice.
     b = with_batches(requests)
-    b = b.where(batch_valid(F.col("records"), F.col("batch_shape_ok"), F.col("record_count")))
-    return _records_of(b, *keep)
+    valid = batch_valid(F.col("records"), F.col("batch_shape_ok"), F.col("record_count"))
+    rows = b.select(*keep, F.posexplode_outer(F.when(valid, F.col("records"))).alias("position", "rec"))
+    return rows.where(F.col("position").isNotNull()).withColumn("position", F.col("position").cast("int"))
 
 
 def conform_columns(rec: Column) -> list[Column]:
