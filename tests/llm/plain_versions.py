@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter
 
@@ -106,3 +107,40 @@ def near_pairs(docs: list[tuple[int, str | None]], similarity: float = 0.8) -> s
              if n >= similarity * (len(sets[a][1]) + len(sets[b][1]) - n)}
     wordless = [(i, text) for i, own, text in sets if not own]
     return pairs | {(i, j) for k, (i, a) in enumerate(wordless) for j, b in wordless[k + 1:] if a == b}
+
+
+def periodic_runs(words: list) -> list[tuple[int, int, int]]:
+    """(start, length, smallest period) of every stretch of 12 words and two periods or more, by trying all periods."""
+    found: dict[tuple[int, int], int] = {}
+    for period in range(1, len(words) // 2 + 1):
+        at = 0
+        while at + period < len(words):
+            start = at
+            while at + period < len(words) and words[at] == words[at + period]:
+                at += 1
+            length = at + period - start
+            if at > start and length >= max(12, 2 * period):
+                found.setdefault((start, length), period)
+            at += 1
+    return sorted((start, length, period) for (start, length), period in found.items())
+
+
+def without_run_copies(words: list[str]) -> str:
+    gone = {i for start, length, period in periodic_runs(words) for i in range(start + period, start + length)}
+    return " ".join(word for i, word in enumerate(words) if i not in gone)
+
+
+def ranked(docs: list[tuple[int, str | None]], items: list[tuple[int, str | None]], best: int = 50) -> list[tuple]:
+    """(item, rank, document, score), scoring every document for every item."""
+    terms = {i: Counter(ascii_words(text)) for i, text in docs}
+    n_docs, n_terms = sum(map(bool, terms.values())), sum(map(Counter.total, terms.values()))
+    held_by = Counter(term for own in terms.values() for term in own)
+    result = []
+    for item, text in items:
+        scores = []
+        for doc, own in terms.items():
+            length = 50 + 50 * own.total() * n_docs // max(n_terms, 1)
+            scores.append((-sum(math.floor(1000 * math.log((2 * n_docs + 2) / (2 * held_by[term] + 1)))
+                                * (1_000_000_000 * own[term] // (1000 * own[term] + 20 * length)) for term in set(ascii_words(text)) & set(own)), doc))
+        result += [(item, rank, doc, -score) for rank, (score, doc) in enumerate(sorted(scores)[:best], 1) if score < 0]
+    return sorted(result)

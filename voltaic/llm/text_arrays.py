@@ -15,6 +15,7 @@ import pyarrow.compute
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 2_000_000  # texts are worked on in slices of about this size; a longer text is one slice
+HASHED_BYTES = 1 << 16  # bytes hashed at once, few enough to stay in the processor cache
 
 # Word characters are all but the space and the bytes 0x09-0x0D.
 NOT_BLANK = np.ones(256, dtype=bool)
@@ -26,7 +27,6 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _BYTE_VALUES = np.random.default_rng(20240601).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 
@@ -90,17 +90,25 @@ class TextBatch:
         return self.spans(NOT_BLANK[self.bytes])
 
     def hashes(self, spans: Spans, lower_case: bool = False) -> np.ndarray:
-        """A 64-bit hash of each part's bytes; equal bytes give equal hashes in any batch."""
-        data = LOWER[self.bytes] if lower_case else self.bytes
-        powers = np.full(len(data) + 1, _MULTIPLIER, dtype=np.uint64)
-        powers[0] = 1
-        np.cumprod(powers, out=powers)
-        total = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(_BYTE_VALUES[data] * powers[:-1], dtype=np.uint64)))
-        inverse = np.full(len(data) + 1, _INVERSE, dtype=np.uint64)
-        inverse[0] = 1
-        np.cumprod(inverse, out=inverse)
-        sums = (total[spans.ends] - total[spans.starts]) * inverse[spans.starts]
-        return mix(sums + (spans.ends - spans.starts).astype(np.uint64))
+        """A 64-bit hash of each part's bytes; equal bytes give equal hashes in any batch.
+
+        Each byte is mixed with its place in the part, and these values are added up. The bytes are
+        worked on in pieces, so memory doesn't grow with the length of a text.
+        """
+        result = np.zeros(len(spans), dtype=np.uint64)
+        after = np.cumsum(spans.ends - spans.starts)
+        before = after - (spans.ends - spans.starts)
+        for low in range(0, int(after[-1]) if len(after) else 0, HASHED_BYTES):
+            high = min(low + HASHED_BYTES, int(after[-1]))
+            parts = slice(np.searchsorted(after, low, side="right"), np.searchsorted(before, high))
+            starts = np.maximum(before[parts], low)
+            which = np.repeat(np.arange(parts.start, parts.stop), np.minimum(after[parts], high) - starts)
+            place = np.arange(low, high) - before[which]
+            data = self.bytes[spans.starts[which] + place]
+            values = _BYTE_VALUES[LOWER[data] if lower_case else data] + place.astype(np.uint64) * _MULTIPLIER
+            values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+            result[parts] += np.add.reduceat(values ^ (values >> np.uint64(32)), starts - low)
+        return mix(result + (spans.ends - spans.starts).astype(np.uint64))
 
 
 def n_gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
