@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.conftest import duck
-from tests.frames import assert_same_rows
+from tests.frames import assert_same_rows, spark_rows
 from voltaic.operators import integrity
+from voltaic.plans import integrity as jobs
 from voltaic.plans.integrity import CHECK_KEYS_SQL, check_keys_job, compact_telemetry_job
-from voltaic.sources.tables import FleetTables
+from voltaic.schemas import schema_of
+from voltaic.sources.sinks import current_version, read_telemetry_table
+from voltaic.sources.tables import FleetTables, read_table
 
 
 def test_key_report_matches_sql(spark, small_dir, odd_dir):
@@ -51,3 +54,66 @@ def _by_file(rows):
     for r in rows:
         files.setdefault(r.f, []).append(r)
     return files.values()
+
+
+def table(spark, name, rows):
+    """Made-up rows given as dicts; other columns get one fixed value each."""
+    fixed = {"string": "x", "boolean": True, "int": 2020, "timestamp": "2024-01-01 00:00:00"}
+    fields = schema_of(name).fields
+    full = [tuple(str(row.get(f.name, fixed.get(f.dataType.simpleString(), 1))) for f in fields) for row in rows]
+    return spark.createDataFrame(full, ", ".join(f"{f.name} string" for f in fields)).select(
+        *[F.col(f.name).cast(f.dataType) for f in fields])
+
+
+def test_rejections_pass_on(spark, scratch):
+    users = table(spark, "users", [
+        {"id": "u1", "email": "A@x.example", "created_at": "2024-01-02"}, {"id": "u2", "email": "a@X.example", "created_at": "2024-01-01", "is_active": False},
+        {"id": "u3", "email": "É@x.example"}, {"id": "u4", "email": "é@x.example"}])
+    vehicles = table(spark, "vehicles", [
+        {"id": "v1", "user_id": "u1", "vin": "one", "created_at": "2020-01-01"},  # its user is rejected, so it claims no VIN
+        {"id": "v2", "user_id": "u2", "vin": "One", "created_at": "2024-01-01"}, {"id": "v3", "user_id": "u3", "vin": "ONE", "created_at": "2024-01-02"},
+        {"id": "v4", "user_id": "nobody", "vin": "two"}])
+    reading = {"user_id": "u2", "vehicle_id": "v2"}
+    telemetry = table(spark, "telemetry", [
+        reading | {"id": "t1"}, reading | {"id": "t2"}, reading | {"id": "t2"}, reading | {"id": "t2"}, reading | {"id": "t3", "vehicle_id": "v3"},
+        reading | {"id": "t4", "user_id": "u1"}, reading | {"id": "t4", "user_id": "u1"}, reading | {"id": "t5", "user_id": "u4", "vehicle_id": "v9"}])
+    for name, df in (("users", users), ("vehicles", vehicles), ("telemetry", telemetry)):
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    assert sorted(map(tuple, jobs.enforce_keys_job(spark, scratch).collect())) == [
+        ("telemetry", "t2", "duplicate_id", 2), ("telemetry", "t3", "missing_vehicle", 1), ("telemetry", "t4", "missing_user", 2),
+        ("telemetry", "t5", "missing_user", 1), ("users", "u1", "duplicate_email", 1), ("users", "u4", "duplicate_email", 1),
+        ("vehicles", "v1", "missing_user", 1), ("vehicles", "v3", "duplicate_vin", 1), ("vehicles", "v4", "missing_user", 1)]
+
+
+def test_loaded_tables_obey_all_keys(spark, scratch, small_dir, odd_dir):
+    for base in (small_dir, odd_dir):
+        assert_same_rows(jobs.enforce_keys_job(spark, base), duck(base), jobs.ENFORCE_KEYS_SQL)
+    t = FleetTables(spark, odd_dir)
+    jobs.load_with_keys(spark, t, f"{scratch}/fleet")
+    path = current_version(spark, f"{scratch}/fleet")
+    users, vehicles = read_table(spark, f"{path}/users", "users"), read_table(spark, f"{path}/vehicles", "vehicles")
+    telemetry = read_telemetry_table(spark, f"{path}/telemetry")
+    assert integrity.check_keys(users, vehicles, telemetry).count() == 0
+    for name, loaded in (("users", users), ("vehicles", vehicles), ("telemetry", telemetry)):
+        rejected = spark.read.parquet(f"{path}/rejected/{name}")
+        n_rejected = rejected.agg(F.sum("copies")).first()[0] if name == "telemetry" else rejected.count()
+        assert loaded.count() + n_rejected == t.read(name).count()
+        assert set(t.read(name).columns) < set(rejected.columns)
+
+
+def test_resent_readings_by_hand(spark):
+    first, again, other = ({"recorded_at": "2024-01-01", "ingested_at": at} for at in ("2024-01-01", "2024-01-02", "2024-01-03"))
+    telemetry = table(spark, "telemetry", [
+        first | {"id": "a"}, first | {"id": "a"}, first | {"id": "b"},  # one upload with two equal readings, one of them copied
+        again | {"id": "c"}, again | {"id": "d"}, other | {"id": "e"},  # sent again
+        again | {"id": "f", "speed_kph": 2}, other | {"id": "g", "recorded_at": "2024-01-01 00:00:00.000001"}])
+    kept = integrity.without_resent_readings(telemetry)
+    assert sorted(r.id for r in kept.collect()) == ["a", "b", "f", "g"]
+
+
+def test_resent_readings_are_removed_once(spark, small_dir, odd_dir):
+    for base in (small_dir, odd_dir):
+        cleaned = jobs.remove_resent_readings_job(spark, base)
+        assert_same_rows(cleaned, duck(base), jobs.REMOVE_RESENT_READINGS_SQL)
+        assert cleaned.schema == FleetTables(spark, base).telemetry.schema
+        assert spark_rows(integrity.without_resent_readings(cleaned)) == spark_rows(cleaned)

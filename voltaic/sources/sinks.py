@@ -12,6 +12,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltaic.functions.columns import utc_date
 from voltaic.schemas import TELEMETRY_COLUMNS, schema_of
@@ -44,11 +45,15 @@ def append_telemetry(rows: DataFrame, table_path: str) -> None:
      .write.mode("append").partitionBy(DATE_COLUMN).parquet(table_path))
 
 
-def read_telemetry_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Read a date-partitioned telemetry folder this library wrote, with the declared schema."""
+def read_telemetry_table(spark: SparkSession, table_path: str, dates: list | None = None) -> DataFrame:
+    """Read a date-partitioned telemetry folder this library wrote, with the declared schema.
+
+    With ``dates``, only the folders of these UTC event dates are read.
+    """
     names = schema_of("telemetry").fieldNames()
     with_date = schema_of("telemetry").add(DATE_COLUMN, "date")
-    return spark.read.schema(with_date).parquet(table_path).select(*names)
+    rows = spark.read.schema(with_date).parquet(table_path)
+    return (rows if dates is None else rows.where(F.col(DATE_COLUMN).isin(dates))).select(*names)
 
 
 def copy_table(df: DataFrame, path: str, partition_by_date: bool = False) -> str:
