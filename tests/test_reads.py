@@ -22,6 +22,7 @@ CASES = [
     (jobs.owned_vehicle_gate_job, jobs.OWNED_VEHICLE_GATE_SQL),
     (jobs.telemetry_read_status_job, jobs.TELEMETRY_READ_STATUS_SQL),
     (jobs.telemetry_read_rows_job, jobs.TELEMETRY_READ_ROWS_SQL),
+    (jobs.lookup_users_by_id_job, jobs.LOOKUP_USERS_BY_ID_SQL),
 ]
 
 
@@ -98,3 +99,12 @@ def test_lookup_takes_smallest_id_and_exact_stored_case(spark):
     keys = spark.createDataFrame([("r1", "A@X.io"), ("r2", "b@x.io")], "request_id string, email string")
     got = {r.request_id: (r.user_id, r.is_active) for r in access.lookup_users(keys, users).collect()}
     assert got == {"r1": ("a", False), "r2": (None, None)}
+
+
+def test_callers_are_found_by_exact_id(spark):
+    users = spark.createDataFrame([("a", "a@x.example", None, False), ("b", "b@x.example", "B", True)],
+                                  "id string, email string, full_name string, is_active boolean")
+    log = spark.createDataFrame([("a", 1), ("a", 3), ("A", 2), ("b ", 5), (None, 9)], "user_id string, received_at int")
+    found = access.lookup_users_by_id({"one": log, "two": log.where("user_id = 'a'")}, users)
+    assert sorted(map(tuple, found.collect())) == [
+        ("A", False, None, None, None, 1, 2), ("a", True, "a@x.example", None, False, 4, 3), ("b ", False, None, None, None, 1, 5)]

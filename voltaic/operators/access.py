@@ -90,3 +90,19 @@ def lookup_users(keys: DataFrame, users: DataFrame, email_col: str = "email") ->
     joined = keys.join(stored, F.lower(keys[email_col]) == stored["__email"], "left")
     return joined.withColumn("user_id", F.col("__user.id")).withColumn(
         "is_active", F.col("__user.is_active")).drop("__email", "__user")
+
+
+def lookup_users_by_id(logs: dict[str, DataFrame], users: DataFrame) -> DataFrame:
+    """Every caller id of the logs with the stored user behind it, inactive users included.
+
+    Calls are counted per caller before the join, so a caller with very many calls costs one row.
+    """
+    calls = None
+    for log in logs.values():
+        part = log.where(F.col("user_id").isNotNull()).select("user_id", "received_at")
+        calls = part if calls is None else calls.unionByName(part)
+    callers = calls.groupBy(F.col("user_id").alias("caller_id")).agg(
+        F.count(F.lit(1)).alias("calls"), F.max("received_at").alias("last_call_at"))
+    stored = users.select("id", "email", "full_name", "is_active")
+    return callers.join(stored, F.col("caller_id") == F.col("id"), "left").select(
+        "caller_id", F.col("id").isNotNull().alias("found"), "email", "full_name", "is_active", "calls", "last_call_at")

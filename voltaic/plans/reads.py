@@ -199,3 +199,18 @@ def telemetry_read_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = FleetTables(spark, base_dir)
     decided = reads.telemetry_read_status(t.telemetry_reads, t.users, t.vehicles)
     return reads.telemetry_read_rows(decided, t.telemetry)
+
+
+LOOKUP_USERS_BY_ID_SQL = """
+WITH calls AS (SELECT user_id, received_at FROM telemetry_requests UNION ALL SELECT user_id, received_at FROM telemetry_reads
+               UNION ALL SELECT user_id, received_at FROM vehicle_requests)
+SELECT user_id AS caller_id, bool_or(u.id IS NOT NULL) AS found, any_value(email) AS email, any_value(full_name) AS full_name,
+       any_value(is_active) AS is_active, count(*) AS calls, max(received_at) AS last_call_at
+FROM calls LEFT JOIN users u ON u.id = calls.user_id WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+
+def lookup_users_by_id_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who calls: the stored user behind every caller id of the request logs, and how often it called."""
+    t = FleetTables(spark, base_dir)
+    return access.lookup_users_by_id({log: t.read(log) for log in access.CALLER_LOGS}, t.users)
