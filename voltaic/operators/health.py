@@ -19,6 +19,9 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voltaic.functions.columns import newest_first
+from voltaic.operators.history import counted_once
+from voltaic.operators.reads import reachable_vehicles
 from voltaic.schemas import FEATURES, TARGET
 
 SEED = 42
@@ -170,16 +173,26 @@ class TrainResult:
     n_test: int
 
 
-def canonical_order(df: DataFrame, n_rows: int, rows_per_partition: int = 200_000) -> DataFrame:
+def canonical_order(df: DataFrame, n_rows: int, rows_per_partition: int = 10_000) -> DataFrame:
     """Fix the partitioning and row order of training data by row hash.
 
     Forest bagging draws per partition in row order, so a fixed layout makes
-    retraining on the same rows give the same model.
+    retraining on the same rows give the same model. Partitions are small enough
+    that several tasks share the fit even on a modest table.
     """
     parts = max(1, math.ceil(n_rows / rows_per_partition))
     return df.repartition(parts, "__h", "__occ").sortWithinPartitions("__h", "__occ")
 
 
+def fit_bundle(train: DataFrame, test: DataFrame, n_train: int, num_trees: int = NUM_TREES,
+               max_depth: int = MAX_DEPTH, seed: int = SEED) -> HealthBundle:
+    """Fit on ``train``, measure on ``test``; both are rows of ``split_train_test``."""
+    model = health_pipeline(num_trees, max_depth, seed).fit(canonical_order(train, n_train))
+    m = regression_metrics(model.transform(test), TARGET, "__prediction").first()
+    info = {"seed": seed, "test_fraction": TEST_FRACTION, "num_trees": num_trees, "max_depth": max_depth, "n_train": n_train}
+    return HealthBundle(model, FEATURES, TARGET, {"mae": m["mae"], "r2": m["r2"], "n_test": m["n"]}, info)
+
+
 def train_health_model(samples: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
                        seed: int = SEED) -> TrainResult:
     """Split, fit on the training side, score the test side, and build the bundle.
@@ -190,15 +203,8 @@ def train_health_model(samples: DataFrame, num_trees: int = NUM_TREES, max_depth
     split = split_train_test(samples, seed).persist()
     sizes = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
     n_train, n_test = sizes.get("train", 0), sizes.get("test", 0)
-    train = canonical_order(split.where(F.col("split") == "train"), n_train)
-    test = split.where(F.col("split") == "test")
-    model = health_pipeline(num_trees, max_depth, seed).fit(train)
-    m = regression_metrics(model.transform(test), TARGET, "__prediction").first()
+    bundle = fit_bundle(split.where("split = 'train'"), split.where("split = 'test'"), n_train, num_trees, max_depth, seed)
     split.unpersist()
-    metrics = {"mae": m["mae"], "r2": m["r2"], "n_test": m["n"]}
-    info = {"seed": seed, "test_fraction": TEST_FRACTION, "num_trees": num_trees, "max_depth": max_depth,
-            "n_train": n_train}
-    bundle = HealthBundle(model, FEATURES, TARGET, metrics, info)
     return TrainResult(bundle, n_rows, n_rows - n_train - n_test, n_train, n_test)
 
 
@@ -209,3 +215,52 @@ def evaluate_bundle(bundle: HealthBundle, samples: DataFrame) -> DataFrame:
     scored = bundle.predict(test, "prediction")
     return regression_metrics(scored, bundle.target, "prediction").select(
         F.col("n").alias("n_test"), "mae", "r2")
+
+
+def health_drift(telemetry: DataFrame, users: DataFrame, vehicles: DataFrame, bundle: HealthBundle, previous: int = 50) -> DataFrame:
+    """Each reachable vehicle's newest predicted health against the mean over its ``previous`` readings before.
+
+    The newest readings are chosen first, within each task and then per vehicle, and only they are scored.
+    Exact copies take one place together.
+    """
+    place = F.dense_rank().over(Window.partitionBy("vehicle_id", "user_id").orderBy(*newest_first()))
+    owned = reachable_vehicles(users, vehicles).select(F.col("id").alias("vehicle_id"), "user_id")
+    newest = (telemetry.withColumn("place", place).where(F.col("place") <= previous + 1)
+              .join(owned, ["vehicle_id", "user_id"], "left_semi").dropDuplicates(["vehicle_id", "user_id", "id"]))
+    scored = bundle.predict(newest.select("user_id", "vehicle_id", "id", "recorded_at", "place",
+                                          *[F.col(c).cast("double").alias(c) for c in FEATURES]))
+    first, earlier = F.col("place") == 1, F.when(F.col("place") > 1, F.col("predicted_health"))
+    found = scored.groupBy("user_id", "vehicle_id").agg(
+        *[F.max(F.when(first, F.col(name))).alias(alias) for name, alias in
+          (("id", "reading_id"), ("recorded_at", "recorded_at"), ("predicted_health", "predicted_health"))],
+        F.count_if(~first).cast("int").alias("previous_readings"), F.avg(earlier).alias("previous_health"))
+    return found.withColumn("drift", F.col("predicted_health") - F.col("previous_health"))
+
+
+SECONDS_PER_YEAR = 365.25 * 86400
+WORN_OUT = 80.0  # percent of health at which a pack is due for replacement
+
+
+def battery_forecast(telemetry: DataFrame, users: DataFrame, vehicles: DataFrame, bundle: HealthBundle, least_days: int = 30) -> DataFrame:
+    """Fit a line through each reachable vehicle's predicted health over time and extend it to ``WORN_OUT``.
+
+    The line comes from five sums per vehicle, so readings are combined within each task before the
+    shuffle. Times count from the table's first reading, which keeps the sums exact enough.
+    """
+    owned = reachable_vehicles(users, vehicles).select(F.col("id").alias("vehicle_id"), "user_id")
+    rows = telemetry.select("id", "user_id", "vehicle_id", "recorded_at", *[F.col(c).cast("double").alias(c) for c in FEATURES])
+    scored = bundle.predict(counted_once(rows.join(owned, ["vehicle_id", "user_id"], "left_semi")))
+    span = telemetry.agg(F.min("recorded_at").alias("__start"))
+    years = (F.unix_micros("recorded_at") - F.unix_micros("__start")) / F.lit(1e6 * SECONDS_PER_YEAR)
+    w, t, h = F.col("weight"), F.col("__t"), F.col("predicted_health") - WORN_OUT
+    sums = (scored.crossJoin(F.broadcast(span)).withColumn("__t", years).groupBy("user_id", "vehicle_id").agg(
+        F.sum(w).alias("readings"), F.min("recorded_at").alias("first_at"), F.max("recorded_at").alias("last_at"), F.max(t).alias("__last"),
+        (F.sum(w * t) / F.sum(w)).alias("__mean_t"), (F.sum(w * h) / F.sum(w)).alias("__mean_h"),
+        (F.sum(w * t * h) / F.sum(w)).alias("__th"), (F.sum(w * t * t) / F.sum(w)).alias("__tt")))
+    long_enough = F.unix_micros("last_at") - F.unix_micros("first_at") >= F.lit(least_days * 86_400_000_000)
+    slope = (F.col("__th") - F.col("__mean_t") * F.col("__mean_h")) / (F.col("__tt") - F.col("__mean_t") * F.col("__mean_t"))
+    lined = sums.withColumn("change_per_year", F.when(long_enough, slope)).withColumn(
+        "__above", F.col("__mean_h") + F.col("change_per_year") * (F.col("__last") - F.col("__mean_t")))
+    left = F.when(F.col("__above") <= 0, F.lit(0.0)).when(F.col("change_per_year") < 0, -F.col("__above") / F.col("change_per_year"))
+    return lined.select("user_id", "vehicle_id", "readings", "first_at", "last_at", (F.col("__above") + WORN_OUT).alias("health_now"),
+                        "change_per_year", left.alias("years_left"))

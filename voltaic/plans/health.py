@@ -1,9 +1,9 @@
-"""Battery-health jobs: train and save the bundle, reuse it to score readings.
+"""Battery-health jobs: train, publish and use the model that scores readings.
 
-Scoring jobs need "the bundle trained on these samples". The bundle is kept
-below the shared folder under a name derived from the training table's path,
-size and modification time, so one run trains it and later runs reload it; a
-changed table gets a new bundle.
+Models are kept in a lasting store (``sources.models``). The store of a table folder lies below the
+session's lasting folder, under a name derived from the training table's path, size and modification
+time: any application finds the published model there without training, and a changed training table
+starts a new store.
 """
 
 from __future__ import annotations
@@ -16,67 +16,76 @@ from pyspark.sql import functions as F
 from voltaic.operators import health, reads
 from voltaic.plans.uploads import ingest
 from voltaic.schemas import FEATURES, READINGS, TARGET
-from voltaic.session import new_run_dir, shared_dir
+from voltaic.session import lasting_dir, new_run_dir
+from voltaic.sources.models import ModelStore
 from voltaic.sources.sinks import write_table
 from voltaic.sources.tables import FleetTables
 
 
-def _fs_status(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jpath
+def model_store(spark: SparkSession, base_dir: str) -> ModelStore:
+    """The store of models trained on this folder's health samples (as they are now)."""
+    samples_path = FleetTables(spark, base_dir).path("health_samples")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(samples_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stamp = f"{fs.makeQualified(path).toString()}|{fs.getContentSummary(path).getLength()}|{fs.getFileStatus(path).getModificationTime()}"
+    return ModelStore(spark, f"{lasting_dir(spark)}/voltaic/models/health-{hashlib.sha256(stamp.encode()).hexdigest()[:16]}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs_status(spark, path)
-    return fs.exists(jpath)
-
-
-def bundle_dir_for(spark: SparkSession, samples_path: str) -> str:
-    """Where the bundle trained on ``samples_path`` (as it is now) is kept."""
-    fs, jpath = _fs_status(spark, samples_path)
-    summary = fs.getContentSummary(jpath)
-    stamp = f"{fs.makeQualified(jpath).toString()}|{summary.getLength()}|{fs.getFileStatus(jpath).getModificationTime()}"
-    key = hashlib.sha256(stamp.encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark)}/voltaic/models/health-{key}"
-
-
-def train_and_save(samples: DataFrame, bundle_dir: str) -> DataFrame:
-    """Train on ``samples``, save the bundle, and report counts and hold-out metrics."""
-    spark = samples.sparkSession
+def train_and_publish(samples: DataFrame, store: ModelStore) -> DataFrame:
+    """Train on ``samples``, publish the bundle, and report counts and hold-out metrics."""
     result = health.train_health_model(samples)
-    result.bundle.save(bundle_dir)
+    store.publish(store.add(result.bundle))
     m = result.bundle.metrics
-    return spark.createDataFrame(
+    return samples.sparkSession.createDataFrame(
         [(result.n_rows, result.n_dropped, result.n_train, result.n_test, health.NUM_TREES,
           m.get("mae"), m.get("r2"))],
         "n_rows bigint, n_dropped bigint, n_train bigint, n_test bigint, num_trees int, mae double, r2 double")
 
 
+def publish_if_better(store: ModelStore, train: DataFrame, test: DataFrame, num_trees: int = health.NUM_TREES) -> int:
+    """Train a new version and publish it if its error on ``test`` is below that of the published one.
+
+    Both models are measured on the same rows, none of which may be in ``train``. The first version is
+    published at once. Returns the new version's number.
+    """
+    bundle = health.fit_bundle(train, test, train.count(), num_trees)
+    version, published = store.add(bundle), store.published()
+    if published is not None:
+        scored = store.load(published).predict(test, "prediction")
+        error = health.regression_metrics(scored, TARGET, "prediction").first()["mae"]
+    if published is None or bundle.metrics["mae"] < error:
+        store.publish(version)
+    return version
+
+
+def compare_versions(store: ModelStore, test: DataFrame) -> DataFrame:
+    """Training rows, error on ``test`` and publication of every version in the store."""
+    rows = []
+    for version in store.versions():
+        bundle = store.load(version)
+        m = health.regression_metrics(bundle.predict(test, "prediction"), TARGET, "prediction").first()
+        rows.append((version, bundle.info["n_train"], m["n"], m["mae"], m["r2"], version == store.published()))
+    return store.spark.createDataFrame(rows, "version int, n_train bigint, n_test bigint, mae double, r2 double, published boolean")
+
+
 # Bundles already loaded in this process, by (Spark application, bundle folder).
 _LOADED: dict[tuple[str, str], health.HealthBundle] = {}
 _KEEP_LOADED = 4
 
 
 def saved_bundle(spark: SparkSession, base_dir: str) -> health.HealthBundle:
-    """The bundle for this folder's health samples, trained on first use.
-
-    A bundle loaded once is kept for later jobs of the same application; the
-    folder name changes whenever the training table does.
-    """
-    t = FleetTables(spark, base_dir)
-    target = bundle_dir_for(spark, t.path("health_samples"))
-    key = (spark.sparkContext.applicationId, target)
-    if key in _LOADED:
-        return _LOADED[key]
-    if not _exists(spark, f"{target}/metadata/_SUCCESS"):
-        train_and_save(t.health_samples, target)
-    bundle = health.HealthBundle.load(spark, target)
-    while len(_LOADED) >= _KEEP_LOADED:
-        _LOADED.pop(next(iter(_LOADED)))
-    _LOADED[key] = bundle
-    return bundle
+    """The published model for this folder's health samples; only the very first use trains it."""
+    store = model_store(spark, base_dir)
+    version = store.published()
+    if version is None:
+        train_and_publish(FleetTables(spark, base_dir).health_samples, store)
+        version = store.published()
+    key = (spark.sparkContext.applicationId, store.folder(version))
+    if key not in _LOADED:
+        while len(_LOADED) >= _KEEP_LOADED:
+            _LOADED.pop(next(iter(_LOADED)))
+        _LOADED[key] = store.load(version)
+    return _LOADED[key]
 
 
 SELECT_FEATURES_SQL = """
@@ -168,3 +177,15 @@ def ingest_and_score_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                      "predicted_health"), f"{run_dir}/predictions")
     return spark.read.parquet(path).select("request_id", "position", "vehicle_id", "recorded_at",
                                            "predicted_health")
+
+
+def health_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vehicles' newest predicted health against their readings before, to flag fast-degrading packs."""
+    t = FleetTables(spark, base_dir)
+    return health.health_drift(t.telemetry, t.users, t.vehicles, saved_bundle(spark, base_dir))
+
+
+def battery_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How fast each vehicle's pack ages, and the years until it falls to 80 percent."""
+    t = FleetTables(spark, base_dir)
+    return health.battery_forecast(t.telemetry, t.users, t.vehicles, saved_bundle(spark, base_dir))

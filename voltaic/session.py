@@ -60,3 +60,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/voltaic/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_dir(spark: SparkSession) -> str:
+    """The folder for what outlives an application, such as trained models.
+
+    Named by ``voltaic.models.dir``, else by ``spark.checkpoint.dir`` (below which Spark gives each
+    application a folder of its own, so the folder itself stays the same).
+    """
+    configured = spark.conf.get("voltaic.models.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return (configured or shared_dir(spark)).rstrip("/")
