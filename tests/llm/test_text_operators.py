@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from voltaic.llm import benchmark_overlap, bpe, licences, near_duplicates, personal_data, quality_model, quality_rules
 from voltaic.llm import repeated_passages, sharding, toxicity
+from voltaic.llm.labelled import is_held_out, training_sample
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "su", "ta", "Ré") for b in ("ron", "vel", "dis", "pu", "n", "x", "日")]
 
@@ -87,6 +88,14 @@ def test_repeated_passages(spark, folder):
     assert found == without_repeats(made_up_documents())
 
 
+def test_repeated_passages_with_text_ids(spark):
+    docs = [(f"doc-{i:03}", text) for i, text in made_up_documents()]
+    found = repeated_passages.cut_repeated_passages(spark.createDataFrame([*docs, (None, docs[0][1])], "doc_id string, text string"))
+    rows = {r.doc_id: (r.n_words, r.n_removed, digest(r.kept_text)) for r in found.collect()}
+    assert rows.pop(None)[1] == rows["doc-000"][0]
+    assert rows == without_repeats(docs)
+
+
 def test_benchmark_passages(spark, folder):
     items = [tuple(r) for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()]
     found = by_id(benchmark_overlap.find_benchmark_text(spark, folder), "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
@@ -202,6 +211,17 @@ the following disclaimer in the documentation and/or other materials provided wi
 
 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
 promote products derived from this software without specific prior written permission.""",
+    "LGPL-2.1-or-later": """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.""",
+    "LGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser
+General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "AGPL-3.0-or-later": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU Affero General Public License as published
+    by the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.""",
+    "CC0-1.0": "This work is dedicated to the public domain under CC0 1.0 Universal.",
     "GPL-2.0-only": "This file is licensed under the GNU General Public License, version 2.",
     "GPL-3.0-only": "This file is licensed under the GNU General Public License, version 3.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -231,6 +251,27 @@ def test_licence_titles_and_spellings(spark):
     assert licences_of(spark, list(texts)) == [[name] for name in texts.values()]
 
 
+def test_names_tags_and_choices_of_licences(spark):
+    bsd = NOTICES["BSD-3-Clause"]
+    texts = {bsd.replace("the copyright holder nor", holder): ["BSD-3-Clause"] for holder in (
+        "Google Inc. nor", "the University nor", "Some Firm, Ltd. nor")}
+    texts |= {f"// SPDX-License-Identifier: {name}\nint main;": [name] for name in (*NOTICES, "BSD-2-Clause")}
+    texts |= {"Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+              "The public domain of law.": [], "SPDX-License-Identifier: none": []}
+    assert licences_of(spark, list(texts)) == list(texts.values())
+
+
+def test_one_huge_labelled_text_removes_no_other(spark):
+    docs = spark.createDataFrame([(i, "x" * (500_000 if i % 7 == 0 else 10 + i)) for i in range(100)] + [(3, "longer" * 9), (5, None)], "doc_id int, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)] + [(3, 0), (None, 1)], "doc_id int, toxic int")
+    wanted = [r.doc_id for r in docs.where(~is_held_out(F.col("doc_id"))).select("doc_id").distinct().collect() if r.doc_id % 7]
+    sample = training_sample(docs, labels, "toxic").to_pylist()
+    assert sorted(len(r["text"]) for r in sample) == sorted(0 if i == 5 else 10 + i for i in wanted)
+    assert all(r["label"] == len(r["text"]) % 2 for r in sample if r["text"])
+    some = training_sample(docs, labels, "toxic", documents=20, text_bytes=300).to_pylist()
+    assert some == sample[:len(some)] and 3 < len(some) < 20 and sum(len(r["text"]) for r in some[:-1]) < 300
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.keep_one_of_each(none).count() == 0

@@ -13,6 +13,8 @@ empty texts have none.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +66,18 @@ SENTENCES = {
         "foundation"],
     "gpl2-or-later": ["either version 2 of the license or at your option any later version"],
     "gpl3-or-later": ["either version 3 of the license or at your option any later version"],
+    "lgpl-terms": [
+        "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free "
+        "software foundation"],
+    "lgpl21-or-later": ["either version 2 1 of the license or at your option any later version"],
+    "lgpl3-later": [
+        "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free "
+        "software foundation either version 3 of the license or at your option any later version"],
+    "agpl3-later": [
+        "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free "
+        "software foundation either version 3 of the license or at your option any later version"],
+    "cc0": ["dedicated to the public domain under cc0 1 0 universal", "licensed under cc0 1 0 universal", "licensed under cc0 1 0",
+            "licensed under the cc0 1 0 universal license", "cc0 1 0 universal", "creative commons cc0 1 0 universal"],
     "mpl2-notice": [
         "subject to the terms of the mozilla public license v 2 0", "licensed under the mozilla public license version 2 0"],
     "cc-by-4": ["licensed under cc by 4 0", "licensed under a creative commons attribution 4 0 international license",
@@ -78,6 +92,11 @@ SENTENCES = {
                    "creative commons attribution noncommercial 4 0 international public license"],
 }
 
+# Sentences that state two licences to choose from, with the identifiers that they stand for.
+CHOICES = {f"licensed under {either}apache license {version}2 0 or {the}mit license{end}": ("apache-notice", "mit-notice")
+           for either in ("", "either of ", "either the ", "the ") for version in ("", "version ") for the in ("", "the ")
+           for end in ("", " at your option")}
+
 # Licences (SPDX names) and the sentences that state them. Longer rules come before the rules they contain.
 RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
@@ -97,6 +116,10 @@ RULES = [
     ("GPL-2.0-or-later", ["gpl2-later"]),
     ("GPL-3.0-or-later", ["gpl-terms", "gpl3-or-later"]),
     ("GPL-3.0-or-later", ["gpl3-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-terms", "lgpl21-or-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-terms", "gpl3-or-later"]),
+    ("LGPL-3.0-or-later", ["lgpl3-later"]),
+    ("AGPL-3.0-or-later", ["agpl3-later"]),
     ("GPL-2.0-only", ["gpl2-notice"]),
     ("GPL-3.0-only", ["gpl3-notice"]),
     ("MPL-2.0", ["mpl2-notice"]),
@@ -104,35 +127,49 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-4"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
+    ("CC0-1.0", ["cc0"]),
 ]
+# Tags like "SPDX-License-Identifier: MIT" state each of these licences too.
+TAGS = {name: f"tag-{name}" for name in dict(RULES)}
 
-_SENTENCE_ENDS = r"(?<=[.!?:;])(?<!\b[Vv]\.)\s+"  # the point in "v. 2.0" ends none
+# The points in "v. 2.0" and "Some Company Inc. nor" end no sentence, nor does the colon of a tag.
+_SENTENCE_ENDS = r"(?<=[.!?:;])(?<!\b(?:[Vv]|Inc|Ltd|Corp|Co)\.)(?<!Identifier:)\s+"
 _LINE_ENDS = rf"\n(?!\s*Version [0-9])|{_SENTENCE_ENDS}"  # titles have their version on the next line
 _PARAGRAPH_ENDS = rf"\n[\s*#/;%=-]*\n|{_SENTENCE_ENDS}"  # also at the empty lines of comments
-_OPENING = (r"^(?:(?!(?:not|never|none|if|whether|that|which|what|who) )[a-z0-9]+ ){1,20}(?:is|are) (?=licensed|subject)"
+_OPENING = (r"^(?:(?!(?:not|never|none|if|whether|that|which|what|who) )[a-z0-9]+ ){1,20}(?:is|are) (?=licensed|subject|dedicated)"
             r"|^[0-9] (?=licensed|subject)")
 # Every rule has a sentence with one of these.
-_HINT = r"(?i)licen[sc]e|permission|redistribution|(?:released|distributed|available|provided)[\s*#/]+under"
+_HINT = r"(?i)licen[sc]e|permission|redistribution|public domain|cc0|(?:released|distributed|available|provided)[\s*#/]+under"
 
 
 def normalised(sentence: Column) -> Column:
     """Letters and digits in lower case with single blanks between the words."""
     plain = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
     verb = F.regexp_replace(plain, r"\b(?:released|distributed|made available|available|provided) under\b", "licensed under")
-    return F.regexp_replace(verb, _OPENING, "")
+    holder = F.regexp_replace(verb, "^(?:[0-9] )?neither the names? of .{1,200}? nor the names of its contributors",
+                              "neither the name of the copyright holder nor the names of its contributors")
+    return F.regexp_replace(holder, _OPENING, "")
+
+
+def known_sentences() -> dict[str, tuple[str, ...]]:
+    """Each known sentence with the identifiers that it stands for."""
+    single = {spelling: (name,) for name, spellings in SENTENCES.items() for spelling in spellings}
+    tags = {"spdx license identifier " + re.sub("[^a-z0-9]+", " ", name.lower()): (tag,) for name, tag in TAGS.items()}
+    return single | CHOICES | tags
 
 
 def sentence_ids(text: Column, ends: str) -> Column:
     """Identifiers of the licence sentences of a text, in order."""
-    known = F.create_map(*[F.lit(x) for name, spellings in SENTENCES.items() for spelling in spellings for x in (spelling, name)])
-    return F.filter(F.transform(F.split(text, ends, -1), lambda s: F.element_at(known, normalised(s))), lambda i: i.isNotNull())
+    known = F.create_map(*[x for sentence, ids in known_sentences().items() for x in (F.lit(sentence), F.array(*map(F.lit, ids)))])
+    found = F.transform(F.split(text, ends, -1), lambda s: F.element_at(known, normalised(s)))
+    return F.flatten(F.filter(found, lambda ids: ids.isNotNull()))
 
 
 def match_rules(ids: Column) -> Column:
     """Licences whose sentence sequences occur in the identifiers, in the order of the rules."""
     left = F.concat(F.lit("|"), F.array_join(ids, "||"), F.lit("|"))
     found = []
-    for name, sequence in RULES:
+    for name, sequence in [*RULES, *((name, [tag]) for name, tag in TAGS.items())]:
         wanted = "||".join(sequence)
         found.append(F.when(F.contains(left, F.lit(f"|{wanted}|")), F.lit(name)))
         left = F.replace(left, F.lit(f"|{wanted}|"), F.lit("/"))

@@ -35,8 +35,7 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = texts.words()
     hashes = texts.hashes(words)
     same_text = words.owner[1:] == words.owner[:-1]
-    # A word said twice in a row is the same pair, whichever word it is.
-    pairs = np.where(hashes[1:] == hashes[:-1], np.uint64(3), mix(hashes[1:] + mix(hashes[:-1])))[same_text]
+    pairs = mix(hashes[1:] + mix(hashes[:-1]))[same_text]
     data = texts.bytes.astype(np.uint64)
     blank = ~NOT_BLANK[texts.bytes]
     n = max(len(data) - GRAM_BYTES + 1, 0)

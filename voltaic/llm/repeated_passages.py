@@ -10,7 +10,7 @@ theirs. Only fingerprints that occur in two or more different texts can belong t
 repeated window, so only their windows are compared.
 
 Words are separated by blanks, tabs and line breaks. Null and empty texts have no words.
-Documents without an id count as the last ones.
+Documents without an id count as the last ones. Ids that are text are ordered as text.
 """
 
 from __future__ import annotations
@@ -102,7 +102,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, n_words, n_removed and kept_text."""
     folder = new_run_dir(docs.sparkSession, "repeated-passages")
-    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    text_ids = docs.schema["doc_id"].dataType.simpleString() == "string"
+    id_type, last = ("string", "\U0010FFFF") if text_ids else ("long", 2**63 - 1)
+    order = F.coalesce(F.col("doc_id").cast(id_type), F.lit(last))
     texts = docs.select("doc_id", order.alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
     firsts = stored(texts.groupBy("text_key").agg(F.min("id").alias("first_id")), f"{folder}/firsts")
     runs = texts.select("text_key", "text").mapInArrow(_list_fingerprints, "text_key long, print long, place int")
@@ -114,7 +116,7 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     # Joined by id as well, the copies of a text spread over all tasks, and only the first of them finds its places.
     windows = stored(texts.join(suspects.withColumnRenamed("first_id", "id"), ["text_key", "id"])
                      .select("text_key", F.col("id").alias("first_id"), "text", "places")
-                     .mapInArrow(_list_windows, "text_key long, first_id long, place int, window long"), f"{folder}/windows")
+                     .mapInArrow(_list_windows, f"text_key long, first_id {id_type}, place int, window long"), f"{folder}/windows")
     earliest = stored(windows.groupBy("window").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"))
                       .where("low < high").select("window", "low"), f"{folder}/earliest")
     hits = (windows.join(earliest, "window").where("first_id > low")
