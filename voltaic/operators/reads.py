@@ -8,7 +8,7 @@ across the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions.columns import newest_first, readings_as_double
@@ -138,27 +138,27 @@ def telemetry_read_status(reads: DataFrame, users: DataFrame, vehicles: DataFram
 
 
 # Reads that must only see readings stored before they arrived ("as of" reads).
-# Ingest times are microseconds shifted by 2**62 so they are positive. The
-# readings visible to a call arriving at time X are those with ingest time in
-# [0, X + 1), which splits into at most one aligned block of 2**l microseconds
-# per set bit l of X + 1. A block's 500 newest readings contain every reading of
-# that block that any call could need, so each call draws at most 500 rows per
-# level from shared per-block top-500 lists instead of pairing with every row of
-# its vehicle. Levels below 2**26 us (about a minute) are not split: the call's
-# own last minute is joined row by row.
+# Ingest times are microseconds shifted by 2**62 so they are positive. The readings
+# visible to a call arriving at time X are those with ingest time in [0, X + 1). In
+# base 16 this range splits into at most 15 aligned blocks per digit of X + 1. The
+# newest readings of each block are ranked once and shared by all calls; a call takes
+# as many from each of its blocks as it may return. The last digits, about four
+# seconds, are not split: readings stored that shortly before a call are compared one
+# by one.
 _TIME_SHIFT = 1 << 62
-_BASE_LEVEL = 26
-_LEVELS = tuple(range(_BASE_LEVEL, 63))
+_DIGIT_BITS = 4
+_BASE_LEVEL = 22
+_LEVELS = tuple(range(_BASE_LEVEL, 63, _DIGIT_BITS))
 
 
-def _block_keys(x: str) -> "F.Column":
-    """(level, block) pairs of the decomposition of [0, x) at levels >= the base level."""
-    return F.filter(
-        F.array(*[F.struct(F.lit(lv).alias("level"),
-                           (F.shiftright(F.col(x), lv) - F.lit(1)).alias("block"),
-                           F.shiftright(F.col(x), lv).bitwiseAND(F.lit(1)).alias("bit"))
-                  for lv in _LEVELS]),
-        lambda s: s["bit"] == 1)
+def _blocks_before(x: str) -> Column:
+    """The (level, block) pairs that make up [0, x), down to the base level."""
+    def of_level(level: int) -> Column:
+        upper = F.shiftright(F.col(x), level)
+        digit = upper.bitwiseAND((1 << _DIGIT_BITS) - 1)
+        return F.when(digit > 0, F.transform(F.sequence(upper - digit, upper - 1), lambda block: F.struct(
+            F.lit(level).alias("level"), block.alias("block"))))
+    return F.flatten(F.array_compact(F.array(*map(of_level, _LEVELS))))
 
 
 def telemetry_read_rows(decided_reads: DataFrame, telemetry: DataFrame) -> DataFrame:
@@ -168,38 +168,30 @@ def telemetry_read_rows(decided_reads: DataFrame, telemetry: DataFrame) -> DataF
     caller whose ingested_at is at or before its received_at, ranked by
     recorded_at, ingested_at, id (descending).
     """
+    block_key = ["vehicle_id", "user_id", "__level", "__block"]
     calls = (decided_reads.where(F.col("status") == "ok")
              .select("request_id", "vehicle_id", "user_id", F.col("effective_limit").alias("__limit"),
                      (F.unix_micros("received_at") + F.lit(_TIME_SHIFT + 1)).alias("__x")))
+    call_blocks = calls.select("request_id", "vehicle_id", "user_id", "__limit", F.explode(_blocks_before("__x")).alias("__b")).select(
+        "request_id", "vehicle_id", "user_id", "__limit", F.col("__b.level").alias("__level"), F.col("__b.block").alias("__block"))
+    # What some call asks for: readings go into no other block, and no deeper into one than the largest limit.
+    needed = call_blocks.groupBy(*block_key).agg(F.max("__limit").alias("__most"))
     called = calls.select("vehicle_id", "user_id").distinct()
     rows = (telemetry.join(called, ["vehicle_id", "user_id"], "left_semi")
             .select(*TELEMETRY_COLUMNS, (F.unix_micros("ingested_at") + F.lit(_TIME_SHIFT)).alias("__u")))
-    call_blocks = calls.select("request_id", "vehicle_id", "user_id",
-                               F.explode(_block_keys("__x")).alias("__b")).select(
-        "request_id", "vehicle_id", "user_id", F.col("__b.level").alias("__level"),
-        F.col("__b.block").alias("__block"))
-    needed = call_blocks.select("vehicle_id", "user_id", "__level", "__block").distinct()
-    # At most len(_LEVELS) distinct values, so collecting them is bounded; readings
-    # are then expanded only into levels some call uses.
-    levels = sorted(r[0] for r in call_blocks.select("__level").distinct().collect()) or [_BASE_LEVEL]
-    row_blocks = rows.select("*", F.explode(F.array(*[
-        F.struct(F.lit(lv).alias("level"), F.shiftright(F.col("__u"), lv).alias("block"))
-        for lv in levels])).alias("__b")).select(
+    in_blocks = rows.withColumn("__b", F.explode(F.array(*[
+        F.struct(F.lit(level).alias("level"), F.shiftright("__u", level).alias("block")) for level in _LEVELS]))).select(
         *TELEMETRY_COLUMNS, F.col("__b.level").alias("__level"), F.col("__b.block").alias("__block"))
-    row_blocks = row_blocks.join(needed, ["vehicle_id", "user_id", "__level", "__block"], "left_semi")
-    per_block = Window.partitionBy("vehicle_id", "user_id", "__level", "__block").orderBy(*newest_first())
-    block_top = row_blocks.withColumn("__r", F.row_number().over(per_block)).where(
-        F.col("__r") <= MAX_LIMIT).drop("__r")
-    from_blocks = call_blocks.join(block_top, ["vehicle_id", "user_id", "__level", "__block"]).select(
-        "request_id", *TELEMETRY_COLUMNS)
-    recent = (calls.withColumn("__minute", F.shiftright("__x", _BASE_LEVEL))
-              .join(rows.withColumn("__minute", F.shiftright("__u", _BASE_LEVEL)),
-                    ["vehicle_id", "user_id", "__minute"])
+    place = F.row_number().over(Window.partitionBy(*block_key).orderBy(*newest_first()))
+    # Ranked before any join, so that each task keeps only the newest readings of a block.
+    newest = in_blocks.withColumn("__r", place).where(F.col("__r") <= MAX_LIMIT).join(needed, block_key).where(F.col("__r") <= F.col("__most"))
+    from_blocks = call_blocks.join(newest.drop("__most"), block_key).where(F.col("__r") <= F.col("__limit")).select(
+        "request_id", "__limit", *TELEMETRY_COLUMNS)
+    recent = (calls.withColumn("__block", F.shiftright("__x", _BASE_LEVEL))
+              .join(rows.withColumn("__block", F.shiftright("__u", _BASE_LEVEL)), ["vehicle_id", "user_id", "__block"])
               .where(F.col("__u") < F.col("__x"))
-              .select("request_id", *TELEMETRY_COLUMNS))
-    limits = calls.select("request_id", "__limit")
-    candidates = from_blocks.unionByName(recent).join(limits, "request_id")
-    ranked = candidates.withColumn(
+              .select("request_id", "__limit", *TELEMETRY_COLUMNS))
+    ranked = from_blocks.unionByName(recent).withColumn(
         "rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*newest_first())))
     return ranked.where(F.col("rank") <= F.col("__limit")).select(
         "request_id", F.col("rank").cast("int"), "id", "vehicle_id", *readings_as_double(READINGS),
