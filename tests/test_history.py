@@ -50,15 +50,47 @@ def test_sessions_by_hand(spark):
 
 @pytest.mark.parametrize("job, sql", [
     (jobs.vehicle_sessions_job, jobs.VEHICLE_SESSIONS_SQL), (jobs.vehicle_telemetry_daily_job, jobs.VEHICLE_TELEMETRY_DAILY_SQL),
-    (jobs.feature_drift_job, jobs.FEATURE_DRIFT_SQL)])
+    (jobs.feature_drift_job, jobs.FEATURE_DRIFT_SQL), (jobs.energy_use_job, jobs.ENERGY_USE_SQL),
+    (jobs.vehicle_day_status_job, jobs.VEHICLE_DAY_STATUS_SQL), (jobs.sensor_outliers_job, jobs.SENSOR_OUTLIERS_SQL)])
 def test_jobs_equal_their_sql(spark, small_dir, odd_dir, job, sql):
     for folder in (small_dir, odd_dir):
         assert_same_rows(job(spark, folder), duck(folder), sql)
 
 
+def test_energy_by_hand(spark):
+    rows = readings(spark, [
+        ("a1", "a", "2024-01-31 23:45:00", 50, 60, None), ("a2", "a", "2024-02-01 00:15:00", 50, 20, None),  # half an hour at 40 km/h
+        ("a2", "a", "2024-02-01 00:15:00", 50, 20, None), ("a3", "a", "2024-02-01 00:45:00.000001", 50, 20, None),  # too long a gap
+        ("a4", "a", "2024-02-01 00:46:00.000001", 50, 0, None), ("a5", "a", "2024-02-01 01:01:00.000001", 50, 0, None),  # stands and charges
+        ("b1", "b", "2024-01-01 00:00:00", 50, 0, None), ("b2", "b", "2024-01-01 00:00:00", 50, 0, None)])
+    found = {(r.vehicle_id, str(r.month)): tuple(r)[2:] for r in history.energy_use(rows).collect()}  # every reading has 350 W
+    assert found == {
+        ("a", "2024-01-01"): pytest.approx((0.5, 20, -0.175, 0, -0.875)),
+        ("a", "2024-02-01"): pytest.approx((16 / 60, 10 / 60, -0.35 / 60, 0.35 / 4, -3.5))}
+
+
+def test_day_status_by_hand(spark):
+    rows = readings(spark, [
+        ("a1", "a", "2024-01-01 10:00:00", 50, 0, None), ("a2", "a", "2024-01-01 12:00:00", 40, 0, None), ("a2", "a", "2024-01-01 12:00:00", 40, 0, None),
+        ("a3", "a", "2024-01-04 00:00:00", 30, 0, None), ("a4", "a", "2024-01-07 00:00:00", 30, 0, "2024-01-05 23:00:00"),  # dated ahead
+        ("b1", "b", "2024-01-01 10:00:00", 50, 0, None), ("c1", "c", "2024-01-09 10:00:00", 50, 0, "2024-01-05 10:00:00")])
+    vehicles = spark.createDataFrame([("a", True), ("b", False), ("c", True), ("d", True)], "id string, is_active boolean")
+    found = sorted((r.day.day, r.readings, r.reading_id, int(r.battery_percentage), r.silent_days) for r in history.vehicle_day_status(rows, vehicles).collect())
+    assert found == [(1, 2, "a2", 40, 0), (2, 0, "a2", 40, 1), (3, 0, "a2", 40, 2), (4, 1, "a3", 30, 0), (5, 0, "a3", 30, 1)]
+
+
+def test_outliers_do_not_depend_on_stretches(spark, small_dir, monkeypatch):
+    whole = spark_rows(jobs.sensor_outliers_job(spark, small_dir))
+    for stretch in (51, 64):
+        monkeypatch.setattr(history, "STRETCH", stretch)
+        assert spark_rows(jobs.sensor_outliers_job(spark, small_dir)) == whole != []
+
+
 def test_history_of_nothing(spark):
     none = spark.createDataFrame([], TELEMETRY_DDL)
     samples = spark.createDataFrame([], schema_of("health_samples"))
+    assert history.energy_use(none).count() == history.sensor_outliers(none).count() == 0
+    assert history.vehicle_day_status(none, spark.createDataFrame([], "id string, is_active boolean")).count() == 0
     assert history.vehicle_sessions(none).count() == history.daily_telemetry(none).count() == history.feature_drift(none, samples).count() == 0
     one = history.feature_drift(readings(spark, [("a", "a", "2024-01-31 23:59:59", 50, 10, None)] * 3), samples).where("feature = 'speed_kph'")
     assert [tuple(r) for r in one.collect()] == [("speed_kph", dt.date(2024, 1, 1), None, None, None, 1, 10.0, 0, 0)]

@@ -106,3 +106,94 @@ def feature_drift(telemetry: DataFrame, samples: DataFrame) -> DataFrame:
     found = months.select("month", "readings", F.explode(F.array(*FEATURES)).alias("f"))
     return found.select("f.feature", "month", F.col("f.train.min").alias("train_min"), F.col("f.train.max").alias("train_max"),
                         F.col("f.train.avg").alias("train_avg"), "readings", "f.live_avg", "f.below", "f.above")
+
+
+def energy_use(telemetry: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Per vehicle and UTC month: hours and km driven, energy used for driving, energy charged, use per 100 km.
+
+    Two neighbouring readings at most ``gap_minutes`` apart bound an interval, with the mean of their
+    power and speed. Each day also gets the readings of the last ``gap_minutes`` of the day before, so
+    intervals across midnight are found without gathering a vehicle in one task.
+    """
+    gap = gap_minutes * 60_000_000
+    at = F.unix_micros("recorded_at")
+    rows = telemetry.select("id", "vehicle_id", "recorded_at", "ingested_at", utc_date("recorded_at").alias("day"), at.alias("__at"),
+                            (F.col("voltage_v").cast("double") * F.col("current_a").cast("double")).alias("__watts"),
+                            F.col("speed_kph").cast("double").alias("__speed"))
+    next_day = utc_date(F.timestamp_micros(F.col("__at") + gap))
+    placed = rows.withColumn("__day", F.explode(F.array_distinct(F.array("day", next_day))))
+    in_day = Window.partitionBy("vehicle_id", "__day").orderBy("recorded_at", "ingested_at", "id")
+    following = placed.withColumn("__next", F.lead(F.struct("__at", "__watts", "__speed", "day")).over(in_day))
+    # An interval counts in the day in which it ends; there both of its readings are present.
+    length = F.col("__next.__at") - F.col("__at")
+    intervals = following.where((length > 0) & (length <= gap) & (F.col("__next.day") == F.col("__day"))).select(
+        "vehicle_id", F.trunc("day", "month").alias("month"), (length / 3.6e9).alias("hours"),
+        ((F.col("__watts") + F.col("__next.__watts")) / 2000).alias("kw"), ((F.col("__speed") + F.col("__next.__speed")) / 2).alias("kph"))
+    energy = F.col("kw") * F.col("hours")
+    totals = intervals.groupBy("vehicle_id", "month").agg(
+        F.sum("hours").alias("hours"), F.sum(F.col("kph") * F.col("hours")).alias("km"),
+        F.sum(F.when(F.col("kph") > 0, -energy).otherwise(0.0)).alias("driven_kwh"),
+        F.sum(F.when((F.col("kph") == 0) & (energy > 0), energy).otherwise(0.0)).alias("charged_kwh"))
+    return totals.withColumn("kwh_per_100km", F.when(F.col("km") != 0, 100 * F.col("driven_kwh") / F.col("km")))
+
+
+def vehicle_day_status(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Every active vehicle's last known state at the end of each UTC day, silent days included.
+
+    Readings are first reduced to one row per vehicle and day. Each such row then stands for the days
+    until the next one, so silent days are filled in without comparing days with readings.
+    """
+    last_day = telemetry.agg(utc_date(F.max("ingested_at")).alias("__last_day"))
+    active = vehicles.where("is_active").select(F.col("id").alias("vehicle_id"))
+    rows = counted_once(telemetry.select("id", "vehicle_id", "recorded_at", "ingested_at", "battery_percentage"))
+    newest = F.max(F.struct("recorded_at", "ingested_at", "id", "battery_percentage"))
+    days = (rows.groupBy("vehicle_id", utc_date("recorded_at").alias("__from")).agg(F.sum("weight").alias("__n"), newest.alias("__newest"))
+            .join(active, "vehicle_id", "left_semi").crossJoin(F.broadcast(last_day)).where(F.col("__from") <= F.col("__last_day")))
+    following = F.lead("__from").over(Window.partitionBy("vehicle_id").orderBy("__from"))
+    until = F.coalesce(F.date_sub(following, 1), F.col("__last_day"))
+    filled = days.withColumn("__until", until).withColumn("day", F.explode(F.sequence("__from", "__until")))
+    return filled.select("vehicle_id", "day", F.when(F.col("day") == F.col("__from"), F.col("__n")).otherwise(0).alias("readings"),
+                         F.col("__newest.id").alias("reading_id"), F.col("__newest.recorded_at").alias("recorded_at"),
+                         F.col("__newest.battery_percentage").alias("battery_percentage"), F.date_diff("day", "__from").alias("silent_days"))
+
+
+STRETCH = 5000  # readings of a vehicle that are compared in one task
+LEAST_DISTANCE = 1e-6  # readings have two decimal places; less than this is rounding in a mean of equal values
+
+
+def sensor_outliers(telemetry: DataFrame, before: int = 50, spreads: float = 4.0) -> DataFrame:
+    """Readings with a value more than ``spreads`` standard deviations from the mean of the ``before`` readings before.
+
+    Each vehicle's readings are numbered in time order: within its days, plus the readings of all earlier
+    days. By number they are cut into stretches of fixed length, each with the last readings of the one
+    before. So a busy vehicle is worked on by many tasks.
+    """
+    rows = telemetry.select("id", "vehicle_id", "recorded_at", "ingested_at", utc_date("recorded_at").alias("__day"), *READINGS)
+    rows = rows.dropDuplicates(["id"])
+    earlier_days = Window.partitionBy("vehicle_id").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("vehicle_id", "__day").count().select(
+        "vehicle_id", "__day", F.coalesce(F.sum("count").over(earlier_days), F.lit(0)).alias("__offset"))
+    in_day = Window.partitionBy("vehicle_id", "__day").orderBy("recorded_at", "ingested_at", "id")
+    numbered = rows.withColumn("__n", F.row_number().over(in_day)).join(offsets, ["vehicle_id", "__day"]).withColumn(
+        "__n", F.col("__n") + F.col("__offset") - 1)
+    own = F.floor(F.col("__n") / STRETCH)
+    stretches = numbered.withColumn("__stretch", F.explode(F.array_distinct(F.array(own, F.floor((F.col("__n") + before) / STRETCH)))))
+    # Sums over the readings before come from running totals. These are exact decimals, so equal values have spread 0.
+    in_order = Window.partitionBy("vehicle_id", "__stretch").orderBy("__n")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    totals = stretches.select("*", *[F.coalesce(F.sum(value).over(earlier), F.lit(0)).alias(f"__{kind}_{name}")
+                                     for name in READINGS for kind, value in (("sum", F.col(name)), ("squares", F.col(name) * F.col(name)))])
+
+    def over_window(name: str) -> Column:
+        return F.col(name) - F.lag(name, before).over(in_order)
+
+    sums = totals.select("id", "vehicle_id", "recorded_at", "__n", (own == F.col("__stretch")).alias("__own"), *[
+        F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("value"), over_window(f"__sum_{name}").alias("sum"),
+                 over_window(f"__squares_{name}").alias("squares")).alias(name) for name in READINGS])
+    found = sums.where(F.col("__own") & (F.col("__n") >= before)).select("id", "vehicle_id", "recorded_at", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("feature"), F.col(f"{name}.value"), (F.col(f"{name}.sum").cast("double") / before).alias("usual"),
+                 (F.sqrt((F.col(f"{name}.squares") * before - F.col(f"{name}.sum") * F.col(f"{name}.sum")).cast("double")) / before).alias("spread"))
+        for name in READINGS])).alias("f"))
+    away = F.abs(F.col("f.value") - F.col("f.usual"))
+    return found.where(away > F.greatest(spreads * F.col("f.spread"), F.lit(LEAST_DISTANCE))).select(
+        F.col("id").alias("reading_id"), "f.feature", "vehicle_id", "recorded_at", "f.value", "f.usual", "f.spread")

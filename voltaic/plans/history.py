@@ -43,6 +43,41 @@ SELECT feature, month, any_value(train_min) AS train_min, any_value(train_max) A
 FROM live LEFT JOIN ranges USING (feature) GROUP BY feature, month
 """
 
+ENERGY_USE_SQL = """
+WITH readings AS (SELECT DISTINCT * FROM telemetry),
+pairs AS (SELECT vehicle_id, recorded_at, lead(recorded_at) OVER w AS until, CAST(speed_kph AS DOUBLE) AS v1, lead(CAST(speed_kph AS DOUBLE)) OVER w AS v2,
+                 CAST(voltage_v AS DOUBLE) * CAST(current_a AS DOUBLE) AS p1, lead(CAST(voltage_v AS DOUBLE) * CAST(current_a AS DOUBLE)) OVER w AS p2
+          FROM readings WINDOW w AS (PARTITION BY vehicle_id ORDER BY recorded_at, ingested_at, id)),
+intervals AS (SELECT vehicle_id, CAST(date_trunc('month', recorded_at) AS DATE) AS month, (v1 + v2) / 2 AS kph, (p1 + p2) / 2000 AS kw,
+                     date_diff('microsecond', recorded_at, until) / 3.6e9 AS h
+              FROM pairs WHERE until > recorded_at AND until - recorded_at <= INTERVAL 30 MINUTE),
+totals AS (SELECT vehicle_id, month, sum(h) AS hours, sum(kph * h) AS km, sum(CASE WHEN kph > 0 THEN -kw * h ELSE 0 END) AS driven_kwh,
+                  sum(CASE WHEN kph = 0 AND kw > 0 THEN kw * h ELSE 0 END) AS charged_kwh FROM intervals GROUP BY ALL)
+SELECT *, CASE WHEN km <> 0 THEN 100 * driven_kwh / km END AS kwh_per_100km FROM totals
+"""
+
+VEHICLE_DAY_STATUS_SQL = """
+WITH readings AS (SELECT DISTINCT t.* FROM telemetry t JOIN vehicles v ON v.id = t.vehicle_id AND v.is_active),
+last AS (SELECT CAST(max(ingested_at) AS DATE) AS last_day FROM telemetry),
+first AS (SELECT vehicle_id, min(CAST(recorded_at AS DATE)) AS first_day FROM readings GROUP BY vehicle_id),
+days AS (SELECT vehicle_id, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day FROM first, last),
+by_day AS (SELECT vehicle_id, CAST(recorded_at AS DATE) AS d, count(*) AS n,
+                  max(struct_pack(a := recorded_at, b := ingested_at, c := id, p := battery_percentage)) AS newest FROM readings GROUP BY ALL)
+SELECT days.vehicle_id, day, CASE WHEN d = day THEN n ELSE 0 END AS readings, newest.c AS reading_id, newest.a AS recorded_at,
+       newest.p AS battery_percentage, day - d AS silent_days
+FROM days ASOF JOIN by_day ON days.vehicle_id = by_day.vehicle_id AND days.day >= by_day.d
+"""
+
+_OUTLIERS = " UNION ALL ".join(f"""
+SELECT id AS reading_id, '{c}' AS feature, vehicle_id, recorded_at, CAST({c} AS DOUBLE) AS value,
+       avg(CAST({c} AS DOUBLE)) OVER w AS usual, CASE WHEN min({c}) OVER w = max({c}) OVER w THEN 0 ELSE stddev_pop(CAST({c} AS DOUBLE)) OVER w END AS spread,
+       count(*) OVER w AS n FROM readings
+WINDOW w AS (PARTITION BY vehicle_id ORDER BY recorded_at, ingested_at, id ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING)""" for c in READINGS)
+SENSOR_OUTLIERS_SQL = f"""
+WITH readings AS (SELECT DISTINCT * FROM telemetry), compared AS ({_OUTLIERS})
+SELECT * EXCLUDE n FROM compared WHERE n = 50 AND abs(value - usual) > greatest(4 * spread, 1e-9)
+"""
+
 
 def vehicle_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drives, charges and stands of every vehicle, with battery change and top speed."""
@@ -90,3 +125,19 @@ def feature_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each month's readings against the training samples, sensor by sensor."""
     t = FleetTables(spark, base_dir)
     return history.feature_drift(t.telemetry, t.health_samples)
+
+
+def energy_use_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Energy driven and charged, and consumption per 100 km, by vehicle and month."""
+    return history.energy_use(FleetTables(spark, base_dir).telemetry)
+
+
+def vehicle_day_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every active vehicle's state at the end of each day, to find those that stopped reporting."""
+    t = FleetTables(spark, base_dir)
+    return history.vehicle_day_status(t.telemetry, t.vehicles)
+
+
+def sensor_outliers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings far outside the vehicle's own recent range."""
+    return history.sensor_outliers(FleetTables(spark, base_dir).telemetry)
