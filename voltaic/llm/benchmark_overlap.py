@@ -70,13 +70,23 @@ def _blocks(rows: DataFrame, key: str) -> list[DataFrame]:
     return [rows.where(F.pmod(F.xxhash64(key), F.lit(n)) == i) if n > 1 else rows for i in range(n)]
 
 
+def item_windows(benchmark: DataFrame) -> DataFrame:
+    """The windows of each item: fingerprint, hash and item_id."""
+    words = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where(F.size("words") >= WINDOW)
+    return (add_fingerprints(words).select("item_id", F.inline_outer(F.arrays_zip("prints", "windows")))
+            .select(F.col("prints").alias("print"), F.col("windows").alias("window"), "item_id").where("window IS NOT NULL").distinct())
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, key: list[str]) -> DataFrame:
-    """Every occurrence of a benchmark window: the ``key`` columns of the document, item_id, first and end word."""
+    """Every occurrence of a benchmark window: the ``key`` columns of the document, first and end word, and the window.
+
+    A window stands for all items that hold it, so one that many items share is sent and found once.
+    Items shorter than a window have ``item_id`` instead.
+    """
     # The outer forms of explode keep Spark from deriving a filter that would compute the fingerprints many times over.
     items = benchmark.select("item_id", "text", word_hashes(F.col("text")).alias("words"))
-    windows = (add_fingerprints(items.where(F.size("words") >= WINDOW)).select("item_id", F.inline_outer(F.arrays_zip("prints", "windows")))
-               .select(F.col("prints").alias("print"), F.col("windows").alias("window"), "item_id")
-               .where("window IS NOT NULL").distinct())
+    windows = item_windows(benchmark).select("print", "window").distinct()
+    item_type = benchmark.schema["item_id"].dataType
     hashed = docs.select(*key, word_hashes(F.col("text")).alias("words"))
     printed = add_fingerprints(hashed.where(F.size("words") >= WINDOW)).drop("words")
     # Neighbouring windows often have the same fingerprint: each run of them is looked up once.
@@ -87,13 +97,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, key: list[str]) -> Dat
     last = F.coalesce(F.get("_starts", F.col("_run") + 1), F.size("windows")) - 1
     found = [
         runs.join(F.broadcast(block), "print")
-        .select(*key, "item_id", F.explode_outer(F.filter(
+        .select(*key, "window", F.lit(None).cast(item_type).alias("item_id"), F.explode_outer(F.filter(
             F.sequence("_start", last), lambda i: F.get("windows", i) == F.col("window"))).alias("first"))
         .where("first IS NOT NULL").withColumn("end", F.col("first") + WINDOW)
-        for block in _blocks(windows, "print")]
+        for block in _blocks(windows, "window")]
     return reduce(DataFrame.unionByName, [*found, *_short_hits(hashed, items, key)],
                   docs.sparkSession.createDataFrame([], hashed.select(*key).schema)
-                  .join(items.select("item_id").limit(0), how="cross").selectExpr("*", "0 AS first", "0 AS end"))
+                  .join(items.select("item_id").limit(0), how="cross").selectExpr(*key, "0L AS window", "item_id", "0 AS first", "0 AS end"))
 
 
 def _short_hits(hashed: DataFrame, items: DataFrame, key: list[str]) -> list[DataFrame]:
@@ -107,7 +117,7 @@ def _short_hits(hashed: DataFrame, items: DataFrame, key: list[str]) -> list[Dat
     return [
         hashed.select("*", F.posexplode_outer("words").alias("_at", "word")).join(F.broadcast(block), "word")
         .where((first >= 0) & (F.slice("words", F.greatest(first, F.lit(0)) + 1, size) == F.col("item_words")))
-        .select(*key, "item_id", first.alias("first"), (first + size).alias("end"))
+        .select(*key, F.lit(None).cast("long").alias("window"), "item_id", first.alias("first"), (first + size).alias("end"))
         for block in _blocks(short, "word")]
 
 
@@ -130,7 +140,11 @@ def measure_overlap(docs: DataFrame, benchmark: DataFrame, min_percent: int = 5)
     hits = (benchmark_hits(keyed, benchmark, ["doc_id", "text_key"])
             .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
             .agg(covered_words(F.collect_set(F.struct("first", "end"))).cast("long").alias("n_hit"),
-                 F.collect_set("item_id").alias("item_ids")))
+                 F.collect_set("window").alias("windows"), F.collect_set("item_id").alias("short_items")))
+    # Which items hold the windows is looked up once per document and window.
+    owners = item_windows(benchmark).select("window", F.col("item_id").alias("owner")).distinct()
+    hits = (hits.withColumn("window", F.explode_outer("windows")).join(owners, "window", "left").groupBy("_id", "_key")
+            .agg(F.first("n_hit").alias("n_hit"), F.array_union(F.first("short_items"), F.collect_set("owner")).alias("item_ids")))
     counted = keyed.select("doc_id", "text_key", F.size(F.array_remove(F.split(
         F.lower(F.coalesce("text", F.lit(""))), _SEPARATORS, -1), "")).cast("long").alias("n_words"))
     joined = counted.join(hits, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")

@@ -26,6 +26,7 @@ from voltaic.llm.text_arrays import slices
 
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 KNOWN_PIECES = 400_000  # pieces a task remembers before it starts afresh
+KNOWN_IDS = 4_000_000  # and the ids they may have together, as single pieces can be long
 NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -141,7 +142,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one flat array, and the number of ids of each text."""
-        if len(self.known) > KNOWN_PIECES:
+        if len(self.known) > KNOWN_PIECES or len(self.ids) > KNOWN_IDS:
             self.forget()
         split = [self.pieces(text) for text in texts]
         new = list({piece for pieces in split for piece in pieces}.difference(self.known))

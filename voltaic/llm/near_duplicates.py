@@ -251,10 +251,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with one document, that of the lowest id, for each group of near duplicates."""
     kept = (group_near_duplicates(docs).groupBy("group_key").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
-            .select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key")))
-    rows = docs.withColumn("_text_key", text_key(docs))
-    return (rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_semi")
-            .dropDuplicates(["doc_id", "_text_key"]).drop("_text_key"))
+            .select("first.doc_id", "first.text_key"))
+    same = docs["doc_id"].eqNullSafe(kept["doc_id"]) & (text_key(docs) == kept["text_key"])
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
