@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from plain_versions import (
     benchmark_words, blank_words, digest, near_pairs, personal_spans, quality_measures, without_repeats)
@@ -83,6 +84,29 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert all(r.n_links <= links[r.doc_id] for r in rows)
 
 
+def test_texts_of_one_template_keep_their_near_copies(spark, monkeypatch, tmp_path):
+    chance = random.Random(8)
+    frame, docs = [f"w{i}" for i in range(150)], []
+    for i in range(0, 160, 2):  # 60% of the words are the same in all, then each text has a copy at a similarity near 0.8
+        words = frame + [f"own{i}-{k}" for k in range(60)]
+        copy = words.copy()
+        for place in chance.sample(range(2, 205), 4):
+            copy[place] = f"new{i}-{place}"
+        docs += [(i, " ".join(words)), (i + 1, " ".join(copy))]
+    monkeypatch.setattr(near_duplicates, "CROWD", 20)
+    rows = near_duplicates.group_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    linked = {r.doc_id: r.class_id for r in rows}
+    pairs = near_pairs(docs)
+    assert len(pairs) >= 70
+    assert sum(linked[a] == linked[b] for a, b in pairs) >= 0.98 * len(pairs)
+    assert sum(r.n_links for r in rows) <= 2 * len(pairs)
+    classes = spark.createDataFrame(
+        [(i, len(words), near_duplicates._prefixes([words])[0].tolist()) for i, words in enumerate(
+            near_duplicates.shingle_sets(pa.array([text for _, text in docs])))], "set_key long, n_shingles long, prefixes array<int>")
+    chosen = near_duplicates._choose_prefixes(classes, str(tmp_path / "forest"))
+    assert chosen.where("uses_long").select("set_key").distinct().count() > 80
+
+
 def test_repeated_passages(spark, folder):
     found = by_id(repeated_passages.remove_repeated_passages(spark, folder), "n_words", "n_removed", "kept_sha256")
     assert found == without_repeats(made_up_documents())

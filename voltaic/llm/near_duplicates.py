@@ -5,9 +5,11 @@ least 0.8. Words are runs of letters and digits, whatever their case; a text of
 than five words is one shingle.
 
 1. Texts with equal shingle sets are one *text class*; everything below sees it once.
-2. Each class has a MinHash signature in several prefix tries. Prefixes are shortened
-   from full depth until pairs at the threshold meet in some trie with the wanted recall;
-   longer common prefixes are then covered as well.
+2. Each class has a MinHash signature in a forest of prefix tries. Pairs at the threshold
+   share a short prefix in one of a few tries, or a long one in one of many, with the same
+   recall. A class uses short prefixes, unless it shares them with a crowd of others that
+   longer ones tell apart, as texts from one template do. A pair of classes counts by its
+   long prefixes only if both use them, so each pair keeps the full recall.
 3. Classes that share such a prefix are compared exactly, in blocks of bounded size. A
    block reports the number of links of each class and one link towards its group, so a
    group of thousands of near copies never becomes a table of all its pairs.
@@ -18,6 +20,7 @@ Nulls count as empty texts. Texts without words are linked only to equal texts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,22 +33,23 @@ from voltaic.session import new_run_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-TREES, FULL_DEPTH, RECALL = 12, 8, 0.995
+RECALL = 0.998  # of pairs at exactly that similarity; higher for closer ones
+SHORT, LONG = 4, 7  # lengths of the prefixes
+CROWD = 500  # texts met by short prefixes, above which long ones are tried
 BLOCK_WEIGHT = 300_000  # shingles, plus 200 for each text, that one side of a comparison holds
 
-_FACTORS = np.random.default_rng(5).integers(1, 2**63, (TREES, FULL_DEPTH), dtype=np.uint64) | np.uint64(1)
 
+def tries_needed(depth: int, similarity: float = SIMILARITY, recall: float = RECALL) -> int:
+    """Tries in which pairs of this similarity share a prefix of this length with the wanted probability."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**depth))
 
-def text_key(docs: DataFrame) -> Column:
-    return F.xxhash64(F.coalesce(docs["text"], F.lit("")))
 
+SHORT_TRIES, LONG_TRIES = tries_needed(SHORT), tries_needed(LONG)
+_FACTORS = np.random.default_rng(5).integers(1, 2**63, (LONG_TRIES, LONG), dtype=np.uint64) | np.uint64(1)
 
-def prefix_depth(similarity: float = SIMILARITY, trees: int = TREES, recall: float = RECALL) -> int:
-    """Shorten prefixes until pairs of this similarity share one with the wanted probability."""
-    depth = FULL_DEPTH
-    while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
-        depth -= 1
-    return depth
+
+def text_key(docs: DataFrame) -> Column:
+    return F.xxhash64(F.coalesce(docs["text"], F.lit("")))
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -66,32 +70,33 @@ def _set_keys(sets: list[np.ndarray], text_keys: np.ndarray) -> np.ndarray:
                      for s, key in zip(sets, text_keys.view(np.uint64), strict=True)], dtype=np.uint64).view(np.int64)
 
 
-def _prefixes(sets: list[np.ndarray], depth: int) -> np.ndarray:
-    """Per set and tree, a hash of the first ``depth`` MinHash values (a row of zeros for an empty set)."""
+def _prefixes(sets: list[np.ndarray]) -> np.ndarray:
+    """Per set, hashes of its short prefixes, then of its long ones (a row of zeros for an empty set)."""
     sizes = np.array([len(s) for s in sets])
-    result = np.zeros((len(sets), TREES), dtype=np.int32)
+    result = np.zeros((len(sets), SHORT_TRIES + LONG_TRIES), dtype=np.int32)
     filled = np.flatnonzero(sizes)
     if len(filled):
         data = np.concatenate(sets)
         first = (np.cumsum(sizes) - sizes)[filled]
-        for tree in range(TREES):
-            lowest = np.stack([np.minimum.reduceat(data * factor, first) for factor in _FACTORS[tree, :depth]])
+        for trie in range(LONG_TRIES):
             total = np.zeros(len(filled), dtype=np.uint64)
-            for level in lowest:
-                total = mix(total + level)
-            result[filled, tree] = (total >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            for depth, factor in enumerate(_FACTORS[trie], start=1):
+                total = mix(total + np.minimum.reduceat(data * factor, first))
+                if depth == LONG or depth == SHORT and trie < SHORT_TRIES:
+                    column = trie if depth == SHORT else SHORT_TRIES + trie
+                    result[filled, column] = (total >> np.uint64(32)).astype(np.uint32).view(np.int32)
     return result
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    depth = prefix_depth()
     for batch in slices(batches):
         sets = shingle_sets(batch.column("text"))
         keys = _set_keys(sets, np.asarray(batch.column("text_key")))
-        prefixes = _prefixes(sets, depth)
+        prefixes = _prefixes(sets)
+        ends = np.arange(len(sets) + 1) * prefixes.shape[1]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_key"), pa.array(keys), pa.array([len(s) for s in sets], pa.int64()),
-             pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * TREES, pa.int32()), pa.array(prefixes.ravel()))],
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(prefixes.ravel()))],
             ["doc_id", "text_key", "set_key", "n_shingles", "prefixes"])
 
 
@@ -129,7 +134,7 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
 def _compare(table: pa.Table) -> pa.Table:
     """Links between the text classes of one block pair: per linked class their number and one member of its group."""
     table = table.combine_chunks()
-    keys, tree = np.asarray(table["set_key"]), table["tree"][0].as_py()
+    keys, trie = np.asarray(table["set_key"]), table["trie"][0].as_py()
     shingles = table["shingles"].combine_chunks()
     offsets = np.asarray(shingles.offsets)
     flat = np.asarray(shingles.values)
@@ -141,8 +146,11 @@ def _compare(table: pa.Table) -> pa.Table:
     block = np.asarray(table["block"])
     if table["low"][0].as_py() != table["high"][0].as_py():
         linked &= block[:, None] != block[None, :]
-    prefixes = np.asarray(table["prefixes"].combine_chunks().flatten()).reshape(len(keys), TREES)
-    for earlier in range(tree):  # a pair counts in the first tree where it meets
+    prefixes = np.asarray(table["prefixes"].combine_chunks().flatten()).reshape(len(keys), -1)
+    if trie < SHORT_TRIES:  # pairs that both use long prefixes count there
+        uses_long = table["uses_long"].to_numpy()
+        linked &= ~(uses_long[:, None] & uses_long[None, :])
+    for earlier in range(0 if trie < SHORT_TRIES else SHORT_TRIES, trie):  # a pair counts in the first trie where it meets
         linked &= prefixes[:, None, earlier] != prefixes[None, :, earlier]
     at = np.flatnonzero(linked.any(axis=1))
     root = _local_groups(linked)
@@ -196,6 +204,35 @@ def connected_groups(links: DataFrame, folder: str) -> DataFrame:
     return labels
 
 
+def _buckets(classes: DataFrame, first: int, tries: int) -> DataFrame:
+    """One row per text class and prefix that it shares with others, with the number of texts that share it."""
+    spread = classes.select("set_key", "n_shingles", F.posexplode(F.slice("prefixes", first + 1, tries)).alias("trie", "prefix")
+                            ).withColumn("trie", F.col("trie") + first)
+    buckets = (spread.groupBy("trie", "prefix")
+               .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_key")).alias("members"),
+                    F.sum(F.col("n_shingles") + 200).alias("weight")).where("n > 1")
+               # Tries often hold the same bucket: the first of them finds all its pairs.
+               .groupBy("n", "members").agg(F.min(F.struct("trie", "prefix", "weight")).alias("bucket"))
+               .select("n", "bucket.*")
+               .withColumn("n_blocks", F.ceil(F.col("weight") / BLOCK_WEIGHT).cast("int")).drop("weight"))
+    return spread.join(buckets, ["trie", "prefix"]).select("set_key", "trie", "prefix", "n", "n_blocks")
+
+
+def _choose_prefixes(classes: DataFrame, folder: str) -> DataFrame:
+    """The buckets in which text classes are compared: by short prefixes, or by long ones where these meet fewer texts."""
+    short = stored(_buckets(classes, 0, SHORT_TRIES), f"{folder}/short")
+    crowded = short.groupBy("set_key").agg(F.sum(F.col("n") - 1).alias("met")).where(F.col("met") > CROWD)
+    crowded = stored(classes.join(crowded, "set_key"), f"{folder}/crowded")
+    met = _buckets(crowded, SHORT_TRIES, LONG_TRIES).groupBy("set_key").agg(F.sum(F.col("n") - 1).alias("met_by_long"))
+    users = stored(crowded.join(met, "set_key", "left").where(F.coalesce("met_by_long", F.lit(0)) < F.col("met"))
+                   .drop("met", "met_by_long"), f"{folder}/long-users")
+    flagged = short.join(users.select("set_key", F.lit(True).alias("uses_long")), "set_key", "left").withColumn(
+        "uses_long", F.coalesce("uses_long", F.lit(False)))
+    needed = flagged.where(~F.col("uses_long")).select("trie", "prefix").distinct()
+    long = _buckets(users, SHORT_TRIES, LONG_TRIES).withColumn("uses_long", F.lit(True))
+    return flagged.join(needed, ["trie", "prefix"], "left_semi").unionByName(long).drop("n")
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, text_key, group_key, class_id, n_links and n_linked_texts.
 
@@ -211,16 +248,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "text_key")).alias("first"), F.count("*").alias("n_copies"),
         F.first("n_shingles").alias("n_shingles"), F.first("prefixes").alias("prefixes")), f"{folder}/classes")
 
-    spread = (classes.where("n_shingles > 0")
-              .select("set_key", "n_shingles", F.posexplode("prefixes").alias("tree", "prefix")))
-    buckets = (spread.groupBy("tree", "prefix")
-               .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_key")).alias("members"),
-                    F.sum(F.col("n_shingles") + 200).alias("weight")).where("n > 1")
-               # Trees often hold the same bucket: the first of them finds all its pairs.
-               .groupBy("n", "members").agg(F.min(F.struct("tree", "prefix", "weight")).alias("bucket")).select("bucket.*")
-               .withColumn("n_blocks", F.ceil(F.col("weight") / BLOCK_WEIGHT).cast("int")).drop("weight"))
-    members = stored(spread.join(buckets, ["tree", "prefix"]).select("set_key", "tree", "prefix", "n_blocks"),
-                      f"{folder}/members")
+    members = stored(_choose_prefixes(classes.where("n_shingles > 0"), folder), f"{folder}/members")
     candidates = classes.join(members.select("set_key").distinct(), "set_key").select(
         "set_key", F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"))
     shingles = (keyed.join(candidates, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
@@ -229,11 +257,11 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("set_key", F.lit("block")), F.col("n_blocks")).cast("int")
     pairs = (members.withColumn("block", block)
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-             .select("set_key", "tree", "prefix", "block", F.least("block", "_other").alias("low"),
+             .select("set_key", "uses_long", "trie", "prefix", "block", F.least("block", "_other").alias("low"),
                      F.greatest("block", "_other").alias("high")))
     compared = stored(
         pairs.join(shingles, "set_key").join(classes.select("set_key", "prefixes", "n_copies"), "set_key")
-        .groupBy("tree", "prefix", "low", "high")
+        .groupBy("trie", "prefix", "low", "high")
         .applyInArrow(_compare, "set_key long, root long, n_texts long, n_documents long"), f"{folder}/compared")
 
     labels = connected_groups(compared.select(F.col("set_key").alias("a"), F.col("root").alias("b")), folder)
