@@ -26,29 +26,36 @@ def with_caller_check(requests: DataFrame, users: DataFrame, flag: str = "caller
 
 
 def with_vehicle_check(requests: DataFrame, vehicles: DataFrame, flag: str = "vehicle_ok") -> DataFrame:
-    """Add ``flag``: the vehicle exists, belongs to the caller and is active (as stored)."""
+    """Add ``flag``: the vehicle exists, belongs to the caller and is active.
+
+    ``vehicles`` may carry ``off_seq``, the number of the call that deactivated
+    the vehicle: calls with a higher ``seq`` no longer reach it.
+    """
+    off_seq = F.col("off_seq") if "off_seq" in vehicles.columns else F.lit(None).cast("long")
     owners = vehicles.select(F.col("id").alias("__vid"), F.col("user_id").alias("__owner"),
-                             F.col("is_active").alias("__vactive"))
+                             F.col("is_active").alias("__vactive"), off_seq.alias("__off_seq"))
     joined = requests.join(owners, requests["vehicle_id"] == owners["__vid"], "left")
     ok = (F.col("__vid").isNotNull() & (F.col("__owner") == F.col("user_id"))
           & F.coalesce(F.col("__vactive"), F.lit(False)))
-    return joined.withColumn(flag, F.coalesce(ok, F.lit(False))).drop("__vid", "__owner", "__vactive")
+    if "off_seq" in vehicles.columns:
+        ok = ok & F.coalesce(F.col("seq") <= F.col("__off_seq"), F.lit(True))
+    return joined.withColumn(flag, F.coalesce(ok, F.lit(False))).drop("__vid", "__owner", "__vactive", "__off_seq")
 
 
 def with_access_checks(requests: DataFrame, users: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Add ``caller_ok`` and ``vehicle_ok`` to wide request rows (e.g. carrying bodies).
 
-    The checks run on the narrow distinct (request_id, user_id, vehicle_id), where
-    skewed callers or vehicles cost little. The flags join back by all three, so
+    The checks run on the narrow distinct (request_id, seq, user_id, vehicle_id), where
+    skewed callers or vehicles cost little. The flags join back by all four, so
     wide rows are shuffled once at most, evenly, and repeated calls stay as they are.
     """
-    keys = requests.select("request_id", "user_id", "vehicle_id").distinct()
-    flags = with_vehicle_check(with_caller_check(keys, users), vehicles).select(
-        F.col("request_id").alias("__request"), F.col("user_id").alias("__user"),
-        F.col("vehicle_id").alias("__vehicle"), "caller_ok", "vehicle_ok")
-    same_call = (F.col("request_id").eqNullSafe(F.col("__request")) & F.col("user_id").eqNullSafe(F.col("__user"))
-                 & F.col("vehicle_id").eqNullSafe(F.col("__vehicle")))
-    return requests.join(flags, same_call).drop("__request", "__user", "__vehicle")
+    call = ("request_id", "seq", "user_id", "vehicle_id")
+    flags = with_vehicle_check(with_caller_check(requests.select(*call).distinct(), users), vehicles).select(
+        *[F.col(c).alias(f"__{c}") for c in call], "caller_ok", "vehicle_ok")
+    same_call = F.lit(True)
+    for c in call:
+        same_call = same_call & F.col(c).eqNullSafe(F.col(f"__{c}"))
+    return requests.join(flags, same_call).drop(*[f"__{c}" for c in call])
 
 
 def active_user_gate(logs: dict[str, DataFrame], users: DataFrame) -> DataFrame:

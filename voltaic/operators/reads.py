@@ -120,8 +120,9 @@ def _limit_from_text(text):
     return F.when(text.isNull(), F.lit(DEFAULT_LIMIT)).when(as_int.between(1, MAX_LIMIT), as_int)
 
 
-def telemetry_read_status(reads: DataFrame, users: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Status of each logged read call and the limit it applies.
+def telemetry_read_status(reads: DataFrame, users: DataFrame, vehicles: DataFrame,
+                          keep: tuple[str, ...] = ()) -> DataFrame:
+    """Status of each logged read call and the limit it applies, with the call's columns named in ``keep``.
 
     'unauthorized', then 'invalid' (limit text not an integer in 1..500), then
     'not_found' (vehicle unknown, foreign or inactive), else 'ok'.
@@ -134,7 +135,7 @@ def telemetry_read_status(reads: DataFrame, users: DataFrame, vehicles: DataFram
               .otherwise("ok"))
     return checked.select("request_id", "seq", status.alias("status"),
                           F.when(status == "ok", limit).cast("int").alias("effective_limit"),
-                          "received_at", "user_id", "vehicle_id")
+                          "received_at", "user_id", "vehicle_id", *keep)
 
 
 # Reads that must only see readings stored before they arrived ("as of" reads).

@@ -99,11 +99,12 @@ def _user_checks() -> list[Column]:
     return [(F.size(errors) == 0).alias("valid"), errors.alias("errors")]
 
 
-def register_users(signups: DataFrame, users: DataFrame) -> DataFrame:
+def register_users(signups: DataFrame, users: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decide sign-ups in arrival order: 'invalid', 'duplicate' or 'ok'.
 
     Returns request columns plus ``status``, ``email`` (lower-cased, ok rows only)
-    and the sent ``full_name``/``password_hash`` for building the snapshot.
+    and the sent ``full_name``/``password_hash`` for building the snapshot, then
+    the columns of ``signups`` named in ``keep``.
     """
     b = with_body_fields(signups, USER_FIELDS).select("*", *_user_checks())
     b = b.withColumn("__email", F.when(F.col("valid"), F.lower(_text("email"))))
@@ -118,7 +119,7 @@ def register_users(signups: DataFrame, users: DataFrame) -> DataFrame:
     return b.select("request_id", "seq", "received_at", status.alias("status"),
                     F.when(status == "ok", F.col("__email")).alias("email"),
                     F.when(_kind("full_name") == "string", _text("full_name")).alias("full_name"),
-                    _text("password_hash").alias("password_hash"))
+                    _text("password_hash").alias("password_hash"), *keep)
 
 
 def users_snapshot(users: DataFrame, decided_signups: DataFrame) -> DataFrame:
@@ -163,8 +164,9 @@ def validate_vehicles(vehicle_requests: DataFrame) -> DataFrame:
     return b.select("request_id", *_vehicle_checks())
 
 
-def register_vehicles(vehicle_requests: DataFrame, users: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Decide registrations in arrival order; keeps the typed new-vehicle columns.
+def register_vehicles(vehicle_requests: DataFrame, users: DataFrame, vehicles: DataFrame,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decide registrations in arrival order; keeps the typed new-vehicle columns and those named in ``keep``.
 
     'unauthorized', 'invalid', 'duplicate' (upper-cased VIN stored for any owner,
     deleted included, or claimed by an earlier 'ok'), 'unstorable' (VIN longer
@@ -197,7 +199,7 @@ def register_vehicles(vehicle_requests: DataFrame, users: DataFrame, vehicles: D
         F.when(_kind("nickname") == "string", _text("nickname")).alias("nickname"),
         _text("make").alias("make"), _text("model").alias("model"),
         _integer("year").try_cast("int").alias("year"),
-        F.col("__capacity").alias("battery_capacity_kwh"), F.col("__odometer").alias("odometer_km"))
+        F.col("__capacity").alias("battery_capacity_kwh"), F.col("__odometer").alias("odometer_km"), *keep)
 
 
 def new_vehicles(decided_posts: DataFrame) -> DataFrame:
@@ -249,14 +251,16 @@ def _patch_values() -> list[Column]:
     ]
 
 
-def decide_vehicle_changes(vehicle_requests: DataFrame, users: DataFrame, vehicles: DataFrame) -> DataFrame:
+def decide_vehicle_changes(vehicle_requests: DataFrame, users: DataFrame, vehicles: DataFrame,
+                           keep: tuple[str, ...] = ()) -> DataFrame:
     """Status of every PUT and DELETE, judged together in arrival order.
 
     PUT: 'unauthorized', 'invalid', 'not_found', 'unstorable' (a sent null for a
     field other than nickname, or a decimal overflow), 'ok'. DELETE:
     'unauthorized', 'not_found', 'ok'. A vehicle is not found once an earlier
     'ok' DELETE, or 'ok' PUT with is_active false, has deactivated it.
-    Keeps ``sent_<field>`` flags and typed ``v_<field>`` values for the snapshot.
+    Keeps ``sent_<field>`` flags and typed ``v_<field>`` values for the snapshot,
+    and the request columns named in ``keep``.
     """
     changes = vehicle_requests.where(F.col("method").isin("PUT", "DELETE"))
     b = with_body_fields(changes, PATCH_FIELDS)
@@ -286,7 +290,7 @@ def decide_vehicle_changes(vehicle_requests: DataFrame, users: DataFrame, vehicl
               .otherwise("ok"))
     sent = [_sent(f).alias(f"sent_{f}") for f in PATCH_FIELDS]
     return b.select("request_id", "seq", "received_at", "user_id", "vehicle_id", "method",
-                    status.alias("status"), *sent, *[f"v_{f}" for f in PATCH_FIELDS])
+                    status.alias("status"), *sent, *[f"v_{f}" for f in PATCH_FIELDS], *keep)
 
 
 def apply_vehicle_changes(vehicles: DataFrame, decided_changes: DataFrame) -> DataFrame:
