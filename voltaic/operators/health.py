@@ -173,14 +173,23 @@ class TrainResult:
     n_test: int
 
 
-def canonical_order(df: DataFrame, n_rows: int, rows_per_partition: int = 10_000) -> DataFrame:
+def training_partitions(n_rows: int) -> int:
+    """Partitions to train on: one per 10,000 rows up to 12, more only where each would exceed 300,000 rows.
+
+    In every pass each partition sends its own histograms of all growing tree nodes through the shuffle,
+    up to 200 MB whatever its number of rows. So the partitions, not the rows, decide what is shuffled.
+    """
+    return max(1, min(math.ceil(n_rows / 10_000), 12), math.ceil(n_rows / 300_000))
+
+
+def canonical_order(df: DataFrame, n_rows: int) -> DataFrame:
     """Fix the partitioning and row order of training data by row hash.
 
     Forest bagging draws per partition in row order, so a fixed layout makes
     retraining on the same rows give the same model. Partitions are small enough
     that several tasks share the fit even on a modest table.
     """
-    parts = max(1, math.ceil(n_rows / rows_per_partition))
+    parts = training_partitions(n_rows)
     return df.repartition(parts, "__h", "__occ").sortWithinPartitions("__h", "__occ")
 
 
