@@ -108,3 +108,22 @@ def test_callers_are_found_by_exact_id(spark):
     found = access.lookup_users_by_id({"one": log, "two": log.where("user_id = 'a'")}, users)
     assert sorted(map(tuple, found.collect())) == [
         ("A", False, None, None, None, 1, 2), ("a", True, "a@x.example", None, False, 4, 3), ("b ", False, None, None, None, 1, 5)]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_reads_of_busy_vehicles_match_reference_sql(spark, small_dir, odd_dir, which, monkeypatch):
+    monkeypatch.setattr(reads, "BUSY_READINGS", 20)
+    base = small_dir if which == "small" else odd_dir
+    assert_same_rows(jobs.telemetry_read_rows_job(spark, base), duck(base), jobs.TELEMETRY_READ_ROWS_SQL)
+
+
+def test_a_call_to_a_busy_vehicle_fetches_few_readings(spark):
+    # Made-up readings, one an hour for 125 days; the call comes last and may return 4.
+    hour = F.col("id").cast("long") * 3_600_000_000 + 1_700_000_000_000_000
+    rows = spark.range(3000).select(F.col("id").cast("string").alias("id"), F.lit("u").alias("user_id"), F.lit("v").alias("vehicle_id"),
+                                    *[F.lit(1.0).alias(name) for name in reads.READINGS], F.timestamp_micros(hour).alias("recorded_at"),
+                                    F.timestamp_micros(hour).alias("ingested_at"), (hour + reads._TIME_SHIFT).alias("__u"))
+    last = 1_700_000_000_000_000 + 3000 * 3_600_000_000 + reads._TIME_SHIFT
+    calls = spark.createDataFrame([("r", "v", "u", 4, last)], "request_id string, vehicle_id string, user_id string, __limit int, __x long")
+    fetched = [int(row.id) for row in reads._newest_in_blocks(calls, rows).collect()]
+    assert set(range(2996, 3000)) <= set(fetched) and len(fetched) <= 8
