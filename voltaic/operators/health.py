@@ -14,8 +14,8 @@ import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.feature import Bucketizer, StandardScaler, VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,8 +32,11 @@ MAX_DEPTH = 8
 # the data (fewer passes), while each task's histogram buffer stays bounded.
 FOREST_MEMORY_MB = 512
 # Hash buckets for the exact split: per-bucket counts are at most this many rows,
-# so the offset table is small enough to broadcast at any input size.
+# so they are few enough for one task at any input size.
 SPLIT_BUCKET_BITS = 16
+# Training rows, about, that decide which rows are trained on together, and the depth of the tree that does.
+LAYOUT_ROWS = 20_000
+LAYOUT_DEPTH = 6
 
 
 def select_features(readings: DataFrame) -> DataFrame:
@@ -59,9 +62,9 @@ def split_train_test(samples: DataFrame, seed: int = SEED, test_fraction: float
 
     Each row gets a 64-bit hash of its values, the seed and its occurrence number
     among exact copies, so membership depends on neither partitioning nor input
-    order. Rows are ranked by hash without a global sort: per-bucket counts on
-    the hash's top bits give each bucket's offset, and a window ranks rows within
-    their bucket only.
+    order. The test rows are those with the lowest hashes. Per-bucket counts on
+    the hash's top bits tell in which bucket they end, and only the rows of this
+    bucket are ranked, to find the last of them.
     """
     cols = [c for c in samples.columns]
     rows = samples.where(complete(samples))
@@ -72,14 +75,16 @@ def split_train_test(samples: DataFrame, seed: int = SEED, test_fraction: float
     counts = hashed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
     everything = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"),
-                            F.sum("__n").over(everything).alias("__total"))
-    ranked = hashed.join(F.broadcast(offsets), "__bucket")
+    offsets = counts.select("__bucket", "__n", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"),
+                            F.ceil(F.sum("__n").over(everything) * F.lit(test_fraction)).alias("__n_test"))
+    ending = offsets.select("__bucket", "__n", (F.col("__n_test") - F.col("__before")).alias("__place")).where(
+        F.col("__place").between(1, F.col("__n"))).drop("__n")
+    row = F.struct("__h", "__occ", *cols)
     within = Window.partitionBy("__bucket").orderBy("__h", "__occ", *cols)
-    ranked = ranked.withColumn("__rank", F.col("__before") + F.row_number().over(within))
-    n_test = F.ceil(F.col("__total") * F.lit(test_fraction))
-    return ranked.select(*cols, F.when(F.col("__rank") <= n_test, "test").otherwise("train").alias("split"),
-                         "__h", "__occ")
+    last = (hashed.join(F.broadcast(ending), "__bucket").withColumn("__rank", F.row_number().over(within))
+            .where(F.col("__rank") == F.col("__place")).select(row.alias("__last")))
+    return hashed.join(F.broadcast(last), F.lit(True), "left").select(
+        *cols, F.when(row <= F.col("__last"), "test").otherwise("train").alias("split"), "__h", "__occ")
 
 
 def standardize_features(split: DataFrame) -> DataFrame:
@@ -177,26 +182,47 @@ def training_partitions(n_rows: int) -> int:
     """Partitions to train on: one per 10,000 rows up to 12, more only where each would exceed 300,000 rows.
 
     In every pass each partition sends its own histograms of all growing tree nodes through the shuffle,
-    up to 200 MB whatever its number of rows. So the partitions, not the rows, decide what is shuffled.
+    up to 200 MB whatever its number of rows.
     """
     return max(1, min(math.ceil(n_rows / 10_000), 12), math.ceil(n_rows / 300_000))
 
 
 def canonical_order(df: DataFrame, n_rows: int) -> DataFrame:
-    """Fix the partitioning and row order of training data by row hash.
+    """Fix the partitioning and row order of training data by the rows' values.
 
     Forest bagging draws per partition in row order, so a fixed layout makes
-    retraining on the same rows give the same model. Partitions are small enough
-    that several tasks share the fit even on a modest table.
+    retraining on the same rows give the same model.
+
+    Rows that the forest's trees will split alike share a partition. A node of these trees then has its
+    rows in one or two partitions, and its histograms from all others are zeros, which compress to
+    almost nothing. What is alike is told by the leaves of a single tree, fitted to some of the rows.
     """
-    parts = training_partitions(n_rows)
-    return df.repartition(parts, "__h", "__occ").sortWithinPartitions("__h", "__occ")
+    parts, order = training_partitions(n_rows), ["__h", "__occ"]
+    by_hash = df.repartition(parts, *order).sortWithinPartitions(*order)
+    if parts == 1:
+        return by_hash
+    some = df.where(F.pmod("__h", F.lit(n_rows)) < LAYOUT_ROWS).repartition(1).sortWithinPartitions(*order).persist()
+    if some.isEmpty():
+        return by_hash
+    guide = Pipeline(stages=[
+        VectorAssembler(inputCols=list(FEATURES), outputCol="__features"),
+        DecisionTreeRegressor(featuresCol="__features", labelCol=TARGET, predictionCol="__prediction", leafCol="__leaf",
+                              maxDepth=LAYOUT_DEPTH, seed=SEED)]).fit(some)
+    # Neighbouring leaves have neighbouring numbers. The fraction lets a large leaf be cut too.
+    place = F.col("__leaf") + F.pmod(F.xxhash64(*order), F.lit(1 << 20)) / F.lit(1 << 20)
+    cuts = guide.transform(some).agg(F.percentile(place, [i / parts for i in range(1, parts)])).first()[0]
+    some.unpersist()
+    bounds = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="__place", outputCol="__part")
+    placed = bounds.transform(guide.transform(df).withColumn("__place", place))
+    return placed.repartitionById(parts, F.col("__part").cast("int")).select(*df.columns).sortWithinPartitions(*order)
 
 
 def fit_bundle(train: DataFrame, test: DataFrame, n_train: int, num_trees: int = NUM_TREES,
                max_depth: int = MAX_DEPTH, seed: int = SEED) -> HealthBundle:
     """Fit on ``train``, measure on ``test``; both are rows of ``split_train_test``."""
-    model = health_pipeline(num_trees, max_depth, seed).fit(canonical_order(train, n_train))
+    rows = canonical_order(train, n_train).select(*FEATURES, TARGET).persist()  # read several times
+    model = health_pipeline(num_trees, max_depth, seed).fit(rows)
+    rows.unpersist()
     m = regression_metrics(model.transform(test), TARGET, "__prediction").first()
     info = {"seed": seed, "test_fraction": TEST_FRACTION, "num_trees": num_trees, "max_depth": max_depth, "n_train": n_train}
     return HealthBundle(model, FEATURES, TARGET, {"mae": m["mae"], "r2": m["r2"], "n_test": m["n"]}, info)
