@@ -115,3 +115,20 @@ def test_an_append_rolls_up_only_its_dates(spark, scratch, small_dir):
     assert kept and {path.split("event_date=")[1][:10] for path in after if path not in before} == touched
     assert all(before[path] == after[path] and path.split("event_date=")[1][:10] not in touched for path in kept)
     assert spark_rows(jobs.read_daily_rollup(spark, rollup)) == spark_rows(history.daily_telemetry(telemetry))
+
+
+def test_copies_are_counted_once_without_a_shuffle_of_all_rows(spark, monkeypatch):
+    # Made-up readings: every tenth id stands in the table three times.
+    copies = F.when(F.col("id") % 10 == 0, 3).otherwise(1)
+    rows = spark.range(200).select(F.explode(F.array_repeat(F.col("id").cast("string"), copies)).alias("id"), F.lit(2.0).alias("value"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for most, join in ((20, "BroadcastHashJoin"), (19, "SortMergeJoin")):
+            monkeypatch.setattr(history, "SENT_HASHES", most)
+            counted = history.counted_once(rows)
+            assert join in counted._jdf.queryExecution().executedPlan().toString()
+            assert {r.n for r in counted.groupBy("id").agg(F.sum("weight").alias("n")).collect()} == {1}
+            assert counted.count() == 240 + 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

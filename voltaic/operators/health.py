@@ -280,18 +280,20 @@ def battery_forecast(telemetry: DataFrame, users: DataFrame, vehicles: DataFrame
     """Fit a line through each reachable vehicle's predicted health over time and extend it to ``WORN_OUT``.
 
     The line comes from five sums per vehicle, so readings are combined within each task before the
-    shuffle. Times count from the table's first reading, which keeps the sums exact enough.
+    shuffle, and only the sums are joined with the reachable vehicles. Times count from the table's
+    first reading, which keeps the sums exact enough.
     """
     owned = reachable_vehicles(users, vehicles).select(F.col("id").alias("vehicle_id"), "user_id")
     rows = telemetry.select("id", "user_id", "vehicle_id", "recorded_at", *[F.col(c).cast("double").alias(c) for c in FEATURES])
-    scored = bundle.predict(counted_once(rows.join(owned, ["vehicle_id", "user_id"], "left_semi")))
+    scored = bundle.predict(counted_once(rows))
     span = telemetry.agg(F.min("recorded_at").alias("__start"))
     years = (F.unix_micros("recorded_at") - F.unix_micros("__start")) / F.lit(1e6 * SECONDS_PER_YEAR)
     w, t, h = F.col("weight"), F.col("__t"), F.col("predicted_health") - WORN_OUT
     sums = (scored.crossJoin(F.broadcast(span)).withColumn("__t", years).groupBy("user_id", "vehicle_id").agg(
         F.sum(w).alias("readings"), F.min("recorded_at").alias("first_at"), F.max("recorded_at").alias("last_at"), F.max(t).alias("__last"),
         (F.sum(w * t) / F.sum(w)).alias("__mean_t"), (F.sum(w * h) / F.sum(w)).alias("__mean_h"),
-        (F.sum(w * t * h) / F.sum(w)).alias("__th"), (F.sum(w * t * t) / F.sum(w)).alias("__tt")))
+        (F.sum(w * t * h) / F.sum(w)).alias("__th"), (F.sum(w * t * t) / F.sum(w)).alias("__tt"))
+        .join(owned, ["vehicle_id", "user_id"], "left_semi"))
     long_enough = F.unix_micros("last_at") - F.unix_micros("first_at") >= F.lit(least_days * 86_400_000_000)
     slope = (F.col("__th") - F.col("__mean_t") * F.col("__mean_h")) / (F.col("__tt") - F.col("__mean_t") * F.col("__mean_t"))
     lined = sums.withColumn("change_per_year", F.when(long_enough, slope)).withColumn(

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from voltaic.functions.columns import is_finite, utc_date
 from voltaic.schemas import FEATURES, READINGS, TARGET
+from voltaic.session import shared_dir
 
 SESSION_GAP_MINUTES = 30
+# Hashes of repeated ids that may be sent to every task: about 50 MB.
+SENT_HASHES = 2_000_000
 
 
 def vehicle_sessions(telemetry: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
@@ -56,9 +59,15 @@ def counted_once(rows: DataFrame) -> DataFrame:
     Every row weighs 1, and each id with n > 1 rows gets one more that weighs 1 - n. Only hashes of
     the ids are shuffled to find these. Sums of weights and of weighted values are then those of
     distinct readings; smallest and largest values need no weights.
+
+    The repeated hashes are found at once, since their number tells whether the copies can be picked
+    out without a shuffle of all rows.
     """
+    shared_dir(rows.sparkSession)  # where Spark keeps the checkpoint
     hashed = rows.withColumn("__hash", F.xxhash64("id"))
-    repeated = hashed.groupBy("__hash").count().where("count > 1").select("__hash")
+    repeated = hashed.groupBy("__hash").count().where("count > 1").select("__hash").checkpoint()
+    if repeated.count() <= SENT_HASHES:
+        repeated = F.broadcast(repeated)
     others = [name for name in rows.columns if name != "id"]
     surplus = (hashed.join(repeated, "__hash", "left_semi").groupBy("id")
                .agg(*[F.any_value(name).alias(name) for name in others], (1 - F.count(F.lit(1))).alias("weight"))
