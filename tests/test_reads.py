@@ -127,3 +127,16 @@ def test_a_call_to_a_busy_vehicle_fetches_few_readings(spark):
     calls = spark.createDataFrame([("r", "v", "u", 4, last)], "request_id string, vehicle_id string, user_id string, __limit int, __x long")
     fetched = [int(row.id) for row in reads._newest_in_blocks(calls, rows).collect()]
     assert set(range(2996, 3000)) <= set(fetched) and len(fetched) <= 8
+
+
+def test_readings_go_only_into_blocks_that_a_call_can_ask_for(spark):
+    # Made-up times: all calls arrive within an hour, the readings a year, a day and a minute before and a day after.
+    hour = 3_600_000_000
+    first = 1_700_000_000_000_000 + reads._TIME_SHIFT
+    times = [first - 365 * 24 * hour, first - 24 * hour, first - 60_000_000, first + 24 * hour]
+    rows = spark.createDataFrame([(u, first, first + hour) for u in times], "__u long, __first long, __last long")
+    blocks = {row["__u"]: row.b for row in rows.select("__u", reads._blocks_asked_for().alias("b")).collect()}
+    assert [len(blocks[u]) for u in times[:2]] == [1, 1] and blocks[times[3]] == []
+    for x in (first, first + hour // 3, first + hour):
+        asked = spark.createDataFrame([(x,)], "x long").select(reads._blocks_before("x").alias("b")).first().b
+        assert all(sum(b in asked for b in blocks[u]) == 1 for u in times[:3])
