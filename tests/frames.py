@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import re
 
 
 def _norm(v):
@@ -42,3 +43,9 @@ def assert_same_rows(df, con, sql: str) -> None:
         have = set(got)
         missing = [r for r in want if r not in have]
         raise AssertionError(f"first differences: {missing[:3]}")
+
+
+def shuffles_of(df, column: str) -> int:
+    """Number of shuffles in the plan that move ``column``."""
+    plan = df.sparkSession._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return sum(f"{column}#" in moved for moved in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan))

@@ -11,7 +11,7 @@ import os
 
 import pytest
 from conftest import duck
-from frames import assert_same_rows, spark_rows
+from frames import assert_same_rows, shuffles_of, spark_rows
 from pyspark.sql import functions as F
 
 from voltaic.operators import history
@@ -81,11 +81,26 @@ def test_day_status_by_hand(spark):
 
 def test_outliers_do_not_depend_on_stretches(spark, small_dir, monkeypatch):
     whole = spark_rows(jobs.sensor_outliers_job(spark, small_dir))
-    for stretch in (51, 64):
+    for stretch, most in ((51, 50_000), (64, 50_000), (64, 3)):
         monkeypatch.setattr(history, "STRETCH", stretch)
+        monkeypatch.setattr(history, "MOST_STRETCHES", most)
         assert spark_rows(jobs.sensor_outliers_job(spark, small_dir)) == whole != []
 
 
+def test_outliers_shuffle_each_reading_once(spark):
+    assert shuffles_of(history.sensor_outliers(spark.createDataFrame([], TELEMETRY_DDL)), "distance_km") == 1
+
+
+def test_copies_do_not_replace_readings_before(spark, monkeypatch):
+    # Made up: one reading an hour, one of them stored 80 times; the last one is far too fast.
+    monkeypatch.setattr(history, "STRETCH", 60)
+    start = dt.datetime(2024, 1, 1)
+    hours = [(f"r{n:03}", "a", f"{start + dt.timedelta(hours=n)}", 50, 90 if n == 51 else 10 + n % 2, None) for n in range(52)]
+    rows = readings(spark, [*hours, *[hours[49]] * 79, ("n", None, "2024-01-01 00:00:00", 50, 10, None), ("m", "a", None, 50, 10, "2024-01-01 00:00:00")])
+    found = history.sensor_outliers(rows).collect()
+    assert [(r.reading_id, r.feature, r.value, r.usual, r.spread) for r in found] == [("r051", "speed_kph", 90, 10.5, 0.5)]
+
+
 def test_history_of_nothing(spark):
     none = spark.createDataFrame([], TELEMETRY_DDL)
     samples = spark.createDataFrame([], schema_of("health_samples"))

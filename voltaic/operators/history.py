sensor_outliers: shuffle each reading once

Symptom: sensor_outliers shuffled 745 MB for a 65 MB telemetry table.
Evidence: The readings were shuffled by id to drop copies, by vehicle and day to number them, and by stretch to compare them; day counts shuffled ids again.
Fix: Counts per vehicle and hour now show where busy vehicles are cut, so readings go straight to their stretch, where copies are dropped as neighbours. The list of cuts is broadcast and has at most about 100,000 rows at any table size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 660 -> 366 s, shuffle 7.70 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 2814 -> 1929 s, shuffle 47.36 -> 8.74 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 6.51 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 503 -> 303 MB; with hot keys, at 1 GB of input CPU 712 -> 475 s, shuffle 7.45 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -2,7 +2,7 @@
 
 One vehicle may hold a large share of all readings, so no job here ever gathers a vehicle's
 readings in one task. Where neighbouring readings matter, each vehicle's time is cut into
-days that are worked on in parallel, and only small summaries are joined across midnight.
+days or stretches that are worked on in parallel.
 
 A reading is one id. Exact copies of a row are few, so they are counted with the rest first
 and then taken off again; that saves a shuffle of the whole table by id.
@@ -167,39 +167,59 @@ def vehicle_day_status(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 STRETCH = 5000  # readings of a vehicle that are compared in one task
+MOST_STRETCHES = 50_000  # their list is sent to every task; tables with more than 250 million readings get longer ones
 LEAST_DISTANCE = 1e-6  # readings have two decimal places; less than this is rounding in a mean of equal values
 
 
+def _stretches(rows: DataFrame, before: int, length: int) -> DataFrame:
+    """Hours in which each stretch of about ``length`` readings starts and the ``next`` one does, for vehicles with more readings.
+
+    The last ``before`` readings ahead of a stretch lie in the hours from ``since`` on. Copies must not
+    count there: each id sets one of 64 bits, so an hour has at least as many distinct readings as bits.
+    """
+    bit = F.expr("shiftleft(1L, pmod(hash(id), 64))")
+    hours = rows.groupBy("vehicle_id", "__hour").agg(F.count(F.lit(1)).alias("rows"), F.bit_count(F.bit_or(bit)).alias("distinct"))
+    vehicle = Window.partitionBy("vehicle_id")
+    earlier = vehicle.orderBy("__hour").rowsBetween(Window.unboundedPreceding, -1)
+    placed = hours.select("vehicle_id", "__hour", F.sum("rows").over(vehicle).alias("all"),
+                          F.floor(F.coalesce(F.sum("rows").over(earlier), F.lit(0)) / length).alias("number"),
+                          F.coalesce(F.sum("distinct").over(earlier), F.lit(0)).alias("place")).where(F.col("all") > length)
+    in_order = vehicle.orderBy("place")  # the order of time, too
+    enough = F.max("__hour").over(in_order.rangeBetween(Window.unboundedPreceding, -before))
+    starts = placed.select("vehicle_id", "place", F.col("__hour").alias("start"), F.coalesce(enough, F.lit(-2**63)).alias("since"),
+                           "number", F.lag("number", 1, -1).over(in_order).alias("previous")).where("number > previous")
+    return starts.select("vehicle_id", "since", "start", F.lead("start", 1, 2**63 - 1).over(in_order).alias("next"))
+
+
 def sensor_outliers(telemetry: DataFrame, before: int = 50, spreads: float = 4.0) -> DataFrame:
     """Readings with a value more than ``spreads`` standard deviations from the mean of the ``before`` readings before.
 
-    Each vehicle's readings are numbered in time order: within its days, plus the readings of all earlier
-    days. By number they are cut into stretches of fixed length, each with the last readings of the one
-    before. So a busy vehicle is worked on by many tasks.
+    The time of a busy vehicle is cut into stretches, each with the last readings of the one before, so
+    many tasks work on it. The readings are shuffled once; there, exact copies follow each other.
     """
-    rows = telemetry.select("id", "vehicle_id", "recorded_at", "ingested_at", utc_date("recorded_at").alias("__day"), *READINGS)
-    rows = rows.dropDuplicates(["id"])
-    earlier_days = Window.partitionBy("vehicle_id").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy("vehicle_id", "__day").count().select(
-        "vehicle_id", "__day", F.coalesce(F.sum("count").over(earlier_days), F.lit(0)).alias("__offset"))
-    in_day = Window.partitionBy("vehicle_id", "__day").orderBy("recorded_at", "ingested_at", "id")
-    numbered = rows.withColumn("__n", F.row_number().over(in_day)).join(offsets, ["vehicle_id", "__day"]).withColumn(
-        "__n", F.col("__n") + F.col("__offset") - 1)
-    own = F.floor(F.col("__n") / STRETCH)
-    stretches = numbered.withColumn("__stretch", F.explode(F.array_distinct(F.array(own, F.floor((F.col("__n") + before) / STRETCH)))))
+    rows = telemetry.select("id", "vehicle_id", "recorded_at", "ingested_at", F.floor(F.unix_micros("recorded_at") / 3_600_000_000).alias("__hour"),
+                            *READINGS).where("vehicle_id is not null and recorded_at is not null")
+    length = max(STRETCH, telemetry.count() // MOST_STRETCHES)
+    stretches = _stretches(rows, before, length).withColumnRenamed("vehicle_id", "__vehicle")
+    in_stretch = (F.col("vehicle_id") == F.col("__vehicle")) & (F.col("__hour") >= F.col("since")) & (F.col("__hour") < F.col("next"))
+    placed = rows.join(F.broadcast(stretches), in_stretch, "left").select(
+        "id", "vehicle_id", "recorded_at", "ingested_at", *READINGS, "start", F.coalesce(F.col("__hour") >= F.col("start"), F.lit(True)).alias("__own"))
+    in_order = Window.partitionBy("vehicle_id", "start").orderBy("recorded_at", "ingested_at", "id")
+    copied = F.struct("id").eqNullSafe(F.lag(F.struct("id")).over(in_order))
+    distinct = placed.withColumn("__copied", copied).where("not __copied").drop("__copied")
     # Sums over the readings before come from running totals. These are exact decimals, so equal values have spread 0.
-    in_order = Window.partitionBy("vehicle_id", "__stretch").orderBy("__n")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    totals = stretches.select("*", *[F.coalesce(F.sum(value).over(earlier), F.lit(0)).alias(f"__{kind}_{name}")
-                                     for name in READINGS for kind, value in (("sum", F.col(name)), ("squares", F.col(name) * F.col(name)))])
+    totals = distinct.select("*", F.row_number().over(in_order).alias("__n"), *[
+        F.coalesce(F.sum(value).over(earlier), F.lit(0)).alias(f"__{kind}_{name}")
+        for name in READINGS for kind, value in (("sum", F.col(name)), ("squares", F.col(name) * F.col(name)))])
 
     def over_window(name: str) -> Column:
         return F.col(name) - F.lag(name, before).over(in_order)
 
-    sums = totals.select("id", "vehicle_id", "recorded_at", "__n", (own == F.col("__stretch")).alias("__own"), *[
+    sums = totals.select("id", "vehicle_id", "recorded_at", "__n", "__own", *[
         F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("value"), over_window(f"__sum_{name}").alias("sum"),
                  over_window(f"__squares_{name}").alias("squares")).alias(name) for name in READINGS])
-    found = sums.where(F.col("__own") & (F.col("__n") >= before)).select("id", "vehicle_id", "recorded_at", F.explode(F.array(*[
+    found = sums.where(F.col("__own") & (F.col("__n") > before)).select("id", "vehicle_id", "recorded_at", F.explode(F.array(*[
         F.struct(F.lit(name).alias("feature"), F.col(f"{name}.value"), (F.col(f"{name}.sum").cast("double") / before).alias("usual"),
                  (F.sqrt((F.col(f"{name}.squares") * before - F.col(f"{name}.sum") * F.col(f"{name}.sum")).cast("double")) / before).alias("spread"))
         for name in READINGS])).alias("f"))
