@@ -85,6 +85,26 @@ def test_rejections_pass_on(spark, scratch):
         ("vehicles", "v1", "missing_user", 1), ("vehicles", "v3", "duplicate_vin", 1), ("vehicles", "v4", "missing_user", 1)]
 
 
+def test_readings_without_references_are_rejected(spark, scratch):
+    # Made up: "none" stands for null; the second fleet has no readings at all.
+    users, vehicles = table(spark, "users", [{"id": "u1"}]), table(spark, "vehicles", [{"id": "v1", "user_id": "u1"}])
+    telemetry = table(spark, "telemetry", [
+        {"id": "t1", "user_id": "u1", "vehicle_id": "v1"}, {"id": "t2", "user_id": "none", "vehicle_id": "v1"}, {"id": "t3", "user_id": "u1", "vehicle_id": "none"},
+        {"id": "t4", "user_id": "none", "vehicle_id": "none"}, {"id": "t4", "user_id": "none", "vehicle_id": "none"}]).replace("none", None)
+    for folder, readings in (("some", telemetry), ("no", telemetry.limit(0))):
+        for name, df in (("users", users), ("vehicles", vehicles), ("telemetry", readings)):
+            df.write.parquet(f"{scratch}/{folder}/{name}.parquet")
+    assert sorted(map(tuple, jobs.enforce_keys_job(spark, f"{scratch}/some").collect())) == [
+        ("telemetry", "t2", "missing_user", 1), ("telemetry", "t3", "missing_vehicle", 1), ("telemetry", "t4", "missing_user", 2)]
+    assert jobs.enforce_keys_job(spark, f"{scratch}/no").collect() == []
+
+
+def test_references_are_found_in_one_pass_over_the_readings(spark, small_dir):
+    t = FleetTables(spark, small_dir)
+    missing = integrity.missing_references(t.telemetry, t.users, t.vehicles)
+    assert missing._jdf.queryExecution().executedPlan().toString().count("struct<user_id:string,vehicle_id:string>") == 1
+
+
 def test_loaded_tables_obey_all_keys(spark, scratch, small_dir, odd_dir):
     for base in (small_dir, odd_dir):
         assert_same_rows(jobs.enforce_keys_job(spark, base), duck(base), jobs.ENFORCE_KEYS_SQL)
