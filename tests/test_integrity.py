@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.conftest import duck
-from tests.frames import assert_same_rows, spark_rows
+from tests.frames import assert_same_rows, shuffles_of, spark_rows
 from voltaic.operators import integrity
 from voltaic.plans import integrity as jobs
 from voltaic.plans.integrity import CHECK_KEYS_SQL, check_keys_job, compact_telemetry_job
@@ -131,6 +131,22 @@ def test_resent_readings_by_hand(spark):
     assert sorted(r.id for r in kept.collect()) == ["a", "b", "f", "g"]
 
 
+def test_resent_readings_with_nulls(spark):
+    # Made up: "none" stands for null. A reading without a time of arrival is dropped, and so are copies of one without an id.
+    first, again = {"ingested_at": "2024-01-01"}, {"ingested_at": "2024-01-02"}
+    rows = [first | {"id": "a", "user_id": "none"}, again | {"id": "b", "user_id": "none"}, first | {"id": "c", "vehicle_id": "none"},
+            again | {"id": "none", "user_id": "u"}, again | {"id": "none", "user_id": "u"}, {"id": "d", "ingested_at": None, "user_id": "v"},
+            {"id": "e", "ingested_at": None, "user_id": "w"}, first | {"id": "e", "user_id": "w"}, again | {"id": "f", "user_id": "w"}]
+    telemetry = table(spark, "telemetry", [row | {"ingested_at": row["ingested_at"] or "1900-01-01"} for row in rows]).replace("none", None)
+    telemetry = telemetry.withColumn("ingested_at", F.when(F.year("ingested_at") > 1900, F.col("ingested_at")))
+    kept = integrity.without_resent_readings(telemetry)
+    assert sorted((r.id or "", r.user_id or "") for r in kept.collect()) == [("", "u"), ("a", ""), ("c", "x"), ("e", "w")]
+
+
+def test_resent_readings_are_found_in_one_shuffle(spark, small_dir):
+    assert shuffles_of(integrity.without_resent_readings(FleetTables(spark, small_dir).telemetry), "distance_km") == 1
+
+
 def test_resent_readings_are_removed_once(spark, small_dir, odd_dir):
     for base in (small_dir, odd_dir):
         cleaned = jobs.remove_resent_readings_job(spark, base)
