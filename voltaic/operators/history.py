sensor_outliers: spot copies without an extra column

Symptom: sensor_outliers shuffled 164 MB, more than its readings need.
Evidence: The id was wrapped in a struct to compare it with the one before, and that second copy of each id was shuffled and sorted too.
Fix: The id and time of neighbours are compared as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 660 -> 366 s, shuffle 7.70 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 2814 -> 1929 s, shuffle 47.36 -> 8.74 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 6.51 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 503 -> 303 MB; with hot keys, at 1 GB of input CPU 712 -> 475 s, shuffle 7.45 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -205,7 +205,7 @@ def sensor_outliers(telemetry: DataFrame, before: int = 50, spreads: float = 4.0
     placed = rows.join(F.broadcast(stretches), in_stretch, "left").select(
         "id", "vehicle_id", "recorded_at", "ingested_at", *READINGS, "start", F.coalesce(F.col("__hour") >= F.col("start"), F.lit(True)).alias("__own"))
     in_order = Window.partitionBy("vehicle_id", "start").orderBy("recorded_at", "ingested_at", "id")
-    copied = F.struct("id").eqNullSafe(F.lag(F.struct("id")).over(in_order))
+    copied = F.col("recorded_at").eqNullSafe(F.lag("recorded_at").over(in_order)) & F.col("id").eqNullSafe(F.lag("id").over(in_order))
     distinct = placed.withColumn("__copied", copied).where("not __copied").drop("__copied")
     # Sums over the readings before come from running totals. These are exact decimals, so equal values have spread 0.
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
